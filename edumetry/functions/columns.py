@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the ASCII separators \x1c-\x1f, the characters a
-# Python-style strip() removes from both ends of a text.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The white-space characters a Python-style strip() removes from both ends of
+# a text: ASCII controls 9-13 and 28-32, NEL, no-break space and the Unicode
+# space separators. Written so that Java and RE2 (DuckDB) read it alike.
+SPACE_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_EDGE_SPACE = "^" + SPACE_CLASS + "+|" + SPACE_CLASS + "+$"
 
 # A signed decimal number written with ASCII digits, e.g. "-12" or "3.75".
 NUMBER_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
@@ -40,3 +42,24 @@ def ratio(num: Column, den: Column) -> Column:
 def lenient_timestamp(col: Column) -> Column:
     """Parse ISO-8601 text (``...Z`` or ``...+00:00``, with or without fractions) to a timestamp; other text gives null."""
     return F.try_to_timestamp(col)
+
+
+def duck_strip(col: str) -> str:
+    """DuckDB expression stripping the same white space as ``strip_space`` from column ``col``."""
+    return f"regexp_replace({col}, '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g')"
+
+
+def duck_first_number(col: str) -> str:
+    """DuckDB expression for ``first_number``."""
+    return f"try_cast(nullif(regexp_extract({col}, '{NUMBER_PATTERN}', 0), '') AS DOUBLE)"
+
+
+def float_text(col: Column) -> Column:
+    """A double printed in plain decimal form with at least one fractional digit ('4.0', '12.5', '10000000.0').
+
+    Spark's own double-to-text switches to exponent form from 1e7; this keeps
+    plain digits for magnitudes below 1e20 and falls back to Spark's form beyond.
+    """
+    plain = col.cast("string").try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    return F.coalesce(plain, col.cast("string"))
