@@ -147,10 +147,13 @@ def question_accuracy_bins(spark: SparkSession, responses: DataFrame, stats: Dat
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _summary_inputs(responses: DataFrame) -> DataFrame:
+def _summary_inputs(responses: DataFrame | None, student_totals: DataFrame | None = None,
+                    question_totals: DataFrame | None = None) -> DataFrame:
     """Per-student and per-question totals stacked in one frame tagged by ``kind`` ('s' or 'q')."""
-    students = _counts(responses, "user_id").select(F.lit("s").alias("kind"), "attempts", "correct")
-    questions = _counts(responses, "question_id").select(F.lit("q").alias("kind"), "attempts", "correct")
+    st = student_totals if student_totals is not None else _counts(responses, "user_id")
+    qt = question_totals if question_totals is not None else _counts(responses, "question_id")
+    students = st.select(F.lit("s").alias("kind"), "attempts", "correct")
+    questions = qt.select(F.lit("q").alias("kind"), "attempts", "correct")
     return students.unionByName(questions).withColumn("accuracy", ratio(F.col("correct"), F.col("attempts")))
 
 
@@ -179,9 +182,14 @@ def _summary_row(stacked: DataFrame, quantile_fn) -> DataFrame:
     return row.select(*cols)
 
 
-def dataset_summary(responses: DataFrame) -> DataFrame:
-    """Sixteen headline figures; quartiles are exact with linear interpolation between order statistics."""
-    return _summary_row(_summary_inputs(responses), lambda c: F.percentile(c, list(QUARTILES)))
+def dataset_summary(responses: DataFrame | None, student_totals: DataFrame | None = None,
+                    question_totals: DataFrame | None = None) -> DataFrame:
+    """Sixteen headline figures; quartiles are exact with linear interpolation between order statistics.
+
+    Per-student and per-question totals may be passed in when already computed.
+    """
+    stacked = _summary_inputs(responses, student_totals, question_totals)
+    return _summary_row(stacked, lambda c: F.percentile(c, list(QUARTILES)))
 
 
 def dataset_summary_approx(responses: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -22,9 +22,9 @@ def student_features(student_meta: DataFrame) -> DataFrame:
     )
 
 
-def _cohort(responses: DataFrame, student_meta: DataFrame, column: str) -> DataFrame:
+def _cohort(responses: DataFrame, student_meta: DataFrame, column: str, stats: DataFrame | None = None) -> DataFrame:
     """Per-student totals left-joined to student features, then pooled per cohort value."""
-    stats = student_stats(responses, ordered=False).select("user_id", "attempts", "correct")
+    stats = (stats if stats is not None else student_stats(responses, ordered=False)).select("user_id", "attempts", "correct")
     feats = student_features(student_meta).select("user_id", column)
     return stats.join(feats, "user_id", "left").groupBy(column).agg(
         F.count_distinct("user_id").alias("students"),
@@ -33,19 +33,19 @@ def _cohort(responses: DataFrame, student_meta: DataFrame, column: str) -> DataF
     ).withColumn("accuracy", ratio(F.col("correct"), F.col("attempts")))
 
 
-def accuracy_by_gender(responses: DataFrame, student_meta: DataFrame) -> DataFrame:
+def accuracy_by_gender(responses: DataFrame, student_meta: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Students, attempts and pooled accuracy per gender; students without metadata form the null group."""
-    return _cohort(responses, student_meta, "gender").orderBy(F.asc_nulls_last("gender"))
+    return _cohort(responses, student_meta, "gender", stats).orderBy(F.asc_nulls_last("gender"))
 
 
-def accuracy_by_premium(responses: DataFrame, student_meta: DataFrame) -> DataFrame:
+def accuracy_by_premium(responses: DataFrame, student_meta: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """The same per premium-pupil flag; null flags and missing students form the null group."""
-    return _cohort(responses, student_meta, "premium_pupil").orderBy(F.asc_nulls_last("premium_pupil"))
+    return _cohort(responses, student_meta, "premium_pupil", stats).orderBy(F.asc_nulls_last("premium_pupil"))
 
 
-def accuracy_by_birth_year(responses: DataFrame, student_meta: DataFrame) -> DataFrame:
+def accuracy_by_birth_year(responses: DataFrame, student_meta: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """The same per birth year, ascending; students with no valid birth year are dropped."""
-    return _cohort(responses, student_meta, "birth_year").filter(F.col("birth_year").isNotNull()).orderBy("birth_year")
+    return _cohort(responses, student_meta, "birth_year", stats).filter(F.col("birth_year").isNotNull()).orderBy("birth_year")
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:

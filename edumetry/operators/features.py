@@ -192,15 +192,18 @@ def modeling_table(train_rows: DataFrame, test_rows: DataFrame, statistics_rows:
 
     ``statistics_rows`` are the training answers that priors and answer keys
     are counted over (the whole training log, or only a sampled part).
-    Training rows get leave-one-out priors, test rows held-out priors and the
-    inferred answer key (-1 when unknown).
+    Training rows get leave-one-out priors, test rows held-out priors and,
+    when they carry no key of their own, the inferred answer key (-1 when unknown).
     """
     train = train_rows.select("answer_id", "user_id", "question_id", "is_correct", "correct_answer")
     train = _with_priors(train, statistics_rows, question_meta, leave_one_out=True)
     train = _attach_features(train, question_meta, student_meta, keep=PRIOR_COLUMNS).withColumn("split", F.lit("train"))
-    keys = infer_answer_key(statistics_rows)
-    test = test_rows.select("answer_id", "user_id", "question_id", "is_correct").join(keys, "question_id", "left").withColumn(
-        "correct_answer", F.coalesce(F.col("correct_answer"), F.lit(-1)))
+    if "correct_answer" in test_rows.columns:
+        test = test_rows.select("answer_id", "user_id", "question_id", "is_correct", "correct_answer")
+    else:
+        keys = infer_answer_key(statistics_rows)
+        test = test_rows.select("answer_id", "user_id", "question_id", "is_correct").join(keys, "question_id", "left").withColumn(
+            "correct_answer", F.coalesce(F.col("correct_answer"), F.lit(-1)))
     test = _with_priors(test, statistics_rows, question_meta, leave_one_out=False)
     test = _attach_features(test, question_meta, student_meta, keep=PRIOR_COLUMNS).withColumn("split", F.lit("test"))
     return train.unionByName(test).select(*MODELING_COLUMNS)

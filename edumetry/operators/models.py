@@ -43,7 +43,7 @@ TREE_MODELS = {"model_decision_tree", "model_random_forest", "model_gradient_boo
 def default_params(name: str) -> dict:
     """The training settings of each model (depths, rounds, penalties)."""
     return {
-        "model_logistic": {"maxIter": 500, "regParam": 1.0, "elasticNetParam": 0.0, "standardization": False},
+        "model_logistic": {"maxIter": 500, "elasticNetParam": 0.0, "standardization": False},
         "model_linear_svm": {"maxIter": 1000, "regParam": 1e-4, "tol": 1e-3, "standardization": False},
         "model_decision_tree": {"maxDepth": 8, "minInstancesPerNode": 200, "maxBins": 64, "seed": 42},
         "model_random_forest": {"numTrees": 80, "maxDepth": 14, "minInstancesPerNode": 50,
@@ -104,6 +104,9 @@ def fit_model(spark: SparkSession, name: str, train: DataFrame, **params) -> Fit
     recipe = fit_recipe(spark, labelled, RECIPE_OF[name])
     prepared = recipe.model().transform(labelled).select("features", "label")
     n_features = len(prepared.first()["features"]) if name == "model_mlp" else 0
+    if name == "model_logistic" and "regParam" not in params:
+        # An L2 weight of 1 on the summed loss (inverse strength C = 1) is 1 / n on MLlib's mean-loss scale.
+        params = dict(params, regParam=1.0 / max(labelled.count(), 1))
     classifier = _classifier(name, n_features, params).fit(prepared)
     pipeline = PipelineModel(stages=list(recipe.stages) + [classifier])
     return FittedModel(name, pipeline, recipe.feature_names, time.perf_counter() - start)

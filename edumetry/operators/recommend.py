@@ -137,30 +137,26 @@ def recommend_next(log: DataFrame, questions: DataFrame, roster: DataFrame | Non
 
 
 # Reference SQL (DuckDB): a brute-force version that pairs every student with the whole bank.
-_MASTERY_CTE = """
+def recommend_next_sql(log_relation: str = "interactions", prelude: str | None = None, only_submitters: bool = False) -> str:
+    """Brute-force recommendation SQL over ``log_relation`` (a view name or a parenthesised query)."""
+    head = ("WITH " + prelude + ",") if prelude else "WITH"
+    return head + f"""
+raw_log AS (SELECT * FROM {log_relation}),
 log AS (SELECT student_id, question_id, skill_id, correct, hint_used, seq, try_cast("timestamp" AS TIMESTAMPTZ) AS ts
-        FROM interactions),
+        FROM raw_log),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY student_id, skill_id ORDER BY ts DESC NULLS FIRST, seq DESC) AS rn FROM log),
 agg AS (SELECT student_id, skill_id, avg(correct)::DOUBLE AS acc, avg(CASE WHEN rn <= 5 THEN correct END)::DOUBLE AS rec,
                avg(hint_used)::DOUBLE AS hint FROM ranked GROUP BY 1, 2),
 m AS (SELECT student_id, skill_id,
              round_even((0.65::DOUBLE * acc + 0.25::DOUBLE * rec
                         + 0.10::DOUBLE * greatest(0.0::DOUBLE, 1.0::DOUBLE - least(hint, 3.0::DOUBLE) / 3.0::DOUBLE)) * 1000, 0) / 1000 AS mastery
-      FROM agg)"""
-
-UNSEEN_QUESTIONS_SQL = """
-SELECT s.student_id, q.question_id
-FROM (SELECT DISTINCT student_id FROM interactions) s CROSS JOIN questions q
-WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.student_id = s.student_id AND i.question_id = q.question_id)
-"""
-
-RECOMMEND_NEXT_SQL = "WITH " + _MASTERY_CTE + """,
+      FROM agg),
 bank AS (SELECT question_id, skill_id, difficulty, seq,
                 row_number() OVER (ORDER BY difficulty, seq) AS br, count(*) OVER () AS bn FROM questions),
-students AS (SELECT student_id FROM interactions UNION SELECT student_id FROM submissions),
+students AS (SELECT student_id FROM raw_log UNION SELECT student_id FROM submissions),
 unseen AS (
   SELECT s.student_id, b.* FROM students s CROSS JOIN bank b
-  WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.student_id = s.student_id AND i.question_id = b.question_id)
+  WHERE NOT EXISTS (SELECT 1 FROM raw_log i WHERE i.student_id = s.student_id AND i.question_id = b.question_id)
 ),
 t1 AS (
   SELECT u.student_id, u.question_id, 1 AS tier,
@@ -187,4 +183,14 @@ opts AS (SELECT * FROM t1 WHERE rn = 1 UNION ALL SELECT * FROM cold UNION ALL SE
 pick AS (SELECT student_id, question_id, tier, row_number() OVER (PARTITION BY student_id ORDER BY tier) AS k FROM opts)
 SELECT s.student_id, p.question_id, b.skill_id, b.difficulty, CAST(p.tier AS INTEGER) AS tier
 FROM students s LEFT JOIN pick p ON p.student_id = s.student_id AND p.k = 1 LEFT JOIN bank b ON b.question_id = p.question_id
+{"WHERE s.student_id IN (SELECT student_id FROM submissions)" if only_submitters else ""}
 """
+
+
+UNSEEN_QUESTIONS_SQL = """
+SELECT s.student_id, q.question_id
+FROM (SELECT DISTINCT student_id FROM interactions) s CROSS JOIN questions q
+WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.student_id = s.student_id AND i.question_id = q.question_id)
+"""
+
+RECOMMEND_NEXT_SQL = recommend_next_sql()

@@ -36,22 +36,23 @@ def question_features(question_meta: DataFrame) -> DataFrame:
     )
 
 
-def question_subject_counts(responses: DataFrame, question_meta: DataFrame) -> DataFrame:
+def question_subject_counts(responses: DataFrame, question_meta: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """For every answered question: tag count (null without metadata), attempts and accuracy."""
-    stats = question_stats(responses, ordered=False).select("question_id", "attempts", "correct")
+    stats = (stats if stats is not None else question_stats(responses, ordered=False)).select("question_id", "attempts", "correct")
     feats = question_features(question_meta).select("question_id", "subject_count")
     return stats.join(feats, "question_id", "left").select(
         "question_id", "subject_count", "attempts", ratio(F.col("correct"), F.col("attempts")).alias("accuracy")
     )
 
 
-def subject_stats(responses: DataFrame, question_meta: DataFrame, subject_meta: DataFrame) -> DataFrame:
+def subject_stats(responses: DataFrame, question_meta: DataFrame, subject_meta: DataFrame,
+                  stats: DataFrame | None = None) -> DataFrame:
     """Per subject tag: distinct questions, summed attempts and correct, accuracy, difficulty and tree data.
 
     Question totals are aggregated first and only then joined to the tag rows,
     so the join sees one row per question, not one per answer.
     """
-    stats = question_stats(responses, ordered=False).select("question_id", "attempts", "correct")
+    stats = (stats if stats is not None else question_stats(responses, ordered=False)).select("question_id", "attempts", "correct")
     tags = question_subjects(question_meta).select("question_id", "subject_id")
     per_subject = tags.join(stats, "question_id", "inner").groupBy("subject_id").agg(
         F.count_distinct("question_id").alias("n_questions"),
