@@ -1,45 +1,35 @@
 """Features from the order of practice: earlier-attempt counts and accuracies, previous hints, hint levels.
 
-Running totals over a key with few values (a skill, a popular question)
-would put most of the log in one window partition. They are computed in two
-levels instead: totals per (key, coarse block) are accumulated over blocks on
-the small aggregate, and only the running value inside a block needs a
-window. A block is a student (default order) or a day (time order).
+No window here spans a whole student, skill or question: running values use
+the blocked totals of ``edumetry.functions.running`` (hour blocks inside a
+student; student and hour blocks inside a skill or question for the default
+order; day, hour and minute blocks for time order), so a key that holds a
+large share of the log is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio
-
-_BEFORE = (Window.unboundedPreceding, -1)
+from edumetry.functions.running import (
+    NULL_TIME_BLOCK,
+    day_block,
+    hour_block,
+    minute_block,
+    previous_value,
+    running_before,
+    running_max_before,
+)
 
 
 def _time_order():
     return [F.col("timestamp").asc_nulls_last(), F.col("seq").asc()]
 
 
-def _count_before(df: DataFrame, key: str, block: str, value: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_n`` and ``{prefix}_s``: rows and sum of ``value`` earlier in (block, time, seq) order among rows with the same ``key``."""
-    per_block = df.groupBy(key, block).agg(F.count(F.lit(1)).alias("bn"), F.sum(value).alias("bs"))
-    acc = Window.partitionBy(key).orderBy(block).rowsBetween(*_BEFORE)
-    offsets = per_block.select(
-        key, block,
-        F.coalesce(F.sum("bn").over(acc), F.lit(0)).alias("off_n"),
-        F.coalesce(F.sum("bs").over(acc), F.lit(0)).alias("off_s"),
-    )
-    inside = Window.partitionBy(key, block).orderBy(*_time_order()).rowsBetween(*_BEFORE)
-    local = df.withColumns({
-        "in_n": F.coalesce(F.count(F.lit(1)).over(inside), F.lit(0)),
-        "in_s": F.coalesce(F.sum(value).over(inside), F.lit(0)),
-    })
-    out = local.join(offsets, [key, block], "left")
-    return out.withColumns({
-        f"{prefix}_n": F.col("in_n") + F.coalesce(F.col("off_n"), F.lit(0)),
-        f"{prefix}_s": F.col("in_s") + F.coalesce(F.col("off_s"), F.lit(0)),
-    }).drop("in_n", "in_s", "off_n", "off_s")
+def _time_sort_key():
+    return F.struct(F.coalesce(F.unix_micros("timestamp"), F.lit(NULL_TIME_BLOCK)), F.col("seq"))
 
 
 def history_features(log: DataFrame, order: str = "student") -> DataFrame:
@@ -48,59 +38,65 @@ def history_features(log: DataFrame, order: str = "student") -> DataFrame:
     ``order='student'`` (default) ranks all rows by student id, then time
     (nulls last), then seq, so skill and question priors include every row of
     students whose id sorts first. ``order='time'`` ranks by time and seq only,
-    which never looks into the future. Priors without earlier rows are 0.5.
+    which never looks into the future. Priors without earlier rows are 0.5;
+    the first attempt's previous hint count is 0.
     """
     if order not in ("student", "time"):
         raise ValueError("order must be 'student' or 'time'")
     base = log.select(
         "seq", "student_id", "skill_id", "question_id", F.col("correct").cast("int"),
         F.col("hint_used").cast("int"), "timestamp",
-    )
-    block_col = "student_id" if order == "student" else "_day"
-    if order == "time":
-        base = base.withColumn("_day", F.coalesce(F.unix_date(F.to_date("timestamp")), F.lit(2 ** 31 - 1)))
-    per_student = Window.partitionBy("student_id").orderBy(*_time_order())
-    before = per_student.rowsBetween(*_BEFORE)
-    base = base.withColumns({
-        "prior_attempts": (F.row_number().over(per_student) - 1).cast("int"),
-        "_st_n": F.count(F.lit(1)).over(before),
-        "_st_s": F.sum("correct").over(before),
-        "hint_used_prev": F.coalesce(F.lag("hint_used", 1).over(per_student).cast("double"), F.lit(0.0)),
-    })
-    base = _count_before(base, "skill_id", block_col, "correct", "_sk")
-    base = _count_before(base, "question_id", block_col, "correct", "_qu")
-
-    def prior(n, s):
-        return F.when(F.col(n) > 0, ratio(F.col(s), F.col(n))).otherwise(F.lit(0.5))
+    ).withColumns({"_hour": hour_block(F.col("timestamp"))})
+    correct = {"c": F.col("correct")}
+    base = running_before(base, ["student_id"], ["_hour"], _time_order(), correct, "_st")
+    base = previous_value(base, ["student_id"], "_hour", _time_order(), "hint_used", _time_sort_key(), "_prev_hint")
+    if order == "student":
+        blocks = ["student_id", "_hour"]
+    else:
+        base = base.withColumns({"_day": day_block(F.col("timestamp")), "_minute": minute_block(F.col("timestamp"))})
+        blocks = ["_day", "_hour", "_minute"]
+    base = running_before(base, ["skill_id"], blocks, _time_order(), correct, "_sk")
+    base = running_before(base, ["question_id"], blocks, _time_order(), correct, "_qu")
+
+    def prior(p):
+        return F.when(F.col(f"{p}_n") > 0, ratio(F.col(f"{p}_c"), F.col(f"{p}_n"))).otherwise(F.lit(0.5))
 
     return base.select(
-        "seq", "student_id", "skill_id", "correct", "prior_attempts",
-        prior("_st_n", "_st_s").alias("student_prior_accuracy"),
-        prior("_sk_n", "_sk_s").alias("skill_prior_accuracy"),
-        prior("_qu_n", "_qu_s").alias("question_prior_accuracy"),
-        "hint_used_prev",
+        "seq", "student_id", "skill_id", "correct", F.col("_st_n").cast("int").alias("prior_attempts"),
+        prior("_st").alias("student_prior_accuracy"), prior("_sk").alias("skill_prior_accuracy"),
+        prior("_qu").alias("question_prior_accuracy"),
+        F.coalesce(F.col("_prev_hint").cast("double"), F.lit(0.0)).alias("hint_used_prev"),
     )
 
 
+def attempt_number(log: DataFrame) -> DataFrame:
+    """Each attempt's 1-based position in its student's time order (null times last, then seq)."""
+    base = log.withColumn("_hour", hour_block(F.col("timestamp")))
+    numbered = running_before(base, ["student_id"], ["_hour"], _time_order(), {}, "_before")
+    return numbered.withColumn("attempt_number", (F.col("_before_n") + 1).cast("int")).drop("_hour", "_before_n")
+
+
 def hint_levels(actions: DataFrame) -> DataFrame:
     """The hint level in force at every submit, rebuilt from the action log.
 
     Per student in (timestamp, seq) order the level starts at 1, rises by one
     per 'hint', and resets to 1 after a correct 'submit' and at every 'next'.
-    As a running count: level = 1 + hints before this row - hints up to the last reset.
+    As running values: level = 1 + hints before this row - hints counted up
+    to and including the latest earlier reset.
     """
-    w = Window.partitionBy("student_id").orderBy("timestamp", "seq")
+    order = [F.col("timestamp").asc(), F.col("seq").asc()]
     is_hint = (F.col("action") == "hint").cast("int")
     is_reset = ((F.col("action") == "submit") & (F.coalesce(F.col("correct"), F.lit(0)) == 1)) | (F.col("action") == "next")
-    steps = actions.select("student_id", "seq", "timestamp", "action", F.col("correct").cast("int"), is_hint.alias("h"), is_reset.alias("r"))
-    steps = steps.withColumn("hints_incl", F.sum("h").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    steps = steps.withColumns({
-        "hints_before": F.coalesce(F.sum("h").over(w.rowsBetween(*_BEFORE)), F.lit(0)),
-        "at_reset": F.coalesce(F.max(F.when(F.col("r"), F.col("hints_incl"))).over(w.rowsBetween(*_BEFORE)), F.lit(0)),
-    })
+    steps = actions.select(
+        "student_id", "seq", "timestamp", "action", F.col("correct").cast("int"), is_hint.alias("_h"),
+        is_reset.alias("_r"), hour_block(F.col("timestamp")).alias("_hour"),
+    )
+    steps = running_before(steps, ["student_id"], ["_hour"], order, {"h": F.col("_h")}, "_hb")
+    steps = running_max_before(steps, ["student_id"], "_hour", order,
+                               F.when(F.col("_r"), F.col("_hb_h") + F.col("_h")), "_at_reset")
     return steps.filter(F.col("action") == "submit").select(
         "student_id", "seq", "timestamp", "correct",
-        (F.lit(1) + F.col("hints_before") - F.col("at_reset")).cast("int").alias("hint_level"),
+        (F.lit(1) + F.col("_hb_h") - F.coalesce(F.col("_at_reset"), F.lit(0))).cast("int").alias("hint_level"),
     )
 
 
@@ -122,6 +118,9 @@ SELECT seq, student_id, skill_id, correct, prior_attempts, coalesce(sp, 0.5)::DO
 FROM f
 """
 
+HISTORY_FEATURES_TIME_SQL = HISTORY_FEATURES_SQL.replace(
+    "ORDER BY student_id, ts NULLS LAST, seq", "ORDER BY ts NULLS LAST, seq")
+
 HINT_LEVELS_SQL = """
 WITH a AS (
   SELECT student_id, seq, "timestamp", action, correct,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import round3
+from edumetry.operators.history import attempt_number
 
 
 def _time_order():
@@ -64,11 +65,13 @@ def student_history(spark: SparkSession, log: DataFrame, students: Iterable[str]
 
 
 def attempt_trend(log: DataFrame) -> DataFrame:
-    """Each attempt numbered 1, 2, ... in the student's time order, with skill and correctness."""
-    w = Window.partitionBy("student_id").orderBy(*_time_order())
-    return log.select(
-        "student_id", "seq", F.row_number().over(w).alias("attempt_number"), "skill_id", "correct"
-    )
+    """Each attempt numbered 1, 2, ... in the student's time order, with skill and correctness.
+
+    Numbering uses hour blocks inside a student (see ``edumetry.functions.running``),
+    so one very active student does not end up in a single task.
+    """
+    numbered = attempt_number(log.select("student_id", "seq", "skill_id", "correct", "timestamp"))
+    return numbered.select("student_id", "seq", "attempt_number", "skill_id", "correct")
 
 
 def skill_mastery(log: DataFrame, min_attempts: int = 1, recent_window: int = 5) -> DataFrame:

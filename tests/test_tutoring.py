@@ -123,3 +123,28 @@ def test_skill_prior_order(spark):
     timed = {r.student_id: r.skill_prior_accuracy for r in history.history_features(log, order="time").collect()}
     assert default == {"a": 0.5, "b": 1.0}
     assert timed == {"a": 0.0, "b": 0.5}
+
+
+def test_history_time_order_matches_sql(spark, sf_dir):
+    from edumetry.sources.tables import load
+    log = scans.scan_interactions(load(spark, sf_dir, "interactions"))
+    check_against_sql(history.history_features(log, order="time"), history.HISTORY_FEATURES_TIME_SQL, sf_dir, keys=["seq"])
+
+
+def test_blocked_running_totals_equal_plain_windows(spark):
+    """One very active student spread over many hours, plus null times, against a plain window."""
+    from pyspark.sql import Window
+    from edumetry.functions.running import hour_block, running_before
+
+    rows = [("hot", f"2026-03-0{1 + i % 5}T{i % 24:02d}:{i % 60:02d}:00Z" if i % 37 else None, i, i % 3 == 0) for i in range(600)]
+    rows += [("cold", "2026-03-01T10:00:00Z", 1000 + i, True) for i in range(3)]
+    df = spark.createDataFrame(rows, "student_id string, t string, seq long, ok boolean").select(
+        "student_id", F.try_to_timestamp("t").alias("timestamp"), "seq", F.col("ok").cast("int").alias("correct"))
+    order = [F.col("timestamp").asc_nulls_last(), F.col("seq").asc()]
+    got = running_before(df.withColumn("_hour", hour_block(F.col("timestamp"))), ["student_id"], ["_hour"], order,
+                         {"c": F.col("correct")}, "_p")
+    w = Window.partitionBy("student_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("seq", F.count(F.lit(1)).over(w).alias("n"), F.coalesce(F.sum("correct").over(w), F.lit(0)).alias("c"))
+    a = {r.seq: (r._p_n, r._p_c) for r in got.collect()}
+    b = {r.seq: (r.n, r.c) for r in want.collect()}
+    assert a == b
