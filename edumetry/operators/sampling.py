@@ -2,10 +2,11 @@
 
 Every row gets a seeded 64-bit hash of its content. Rows are wanted in hash
 order, so a histogram over the top 16 hash bits (at most 65,536 counts per
-group) tells which buckets fall wholly inside the quota; only the rows of
-the one boundary bucket per group are ranked, so no task ever sees more than
-about 1/65,536 of a group. Identical copies share a hash, and which copy is
-taken cannot be told apart, so results are fixed by the seed and the input.
+group) tells which buckets fall wholly inside the quota; only the distinct
+rows of the one boundary bucket per group are ranked. Identical copies share
+a hash and are counted before ranking, so even a run of copies holding a
+third of the table is one ranked row; which copy is taken cannot be told
+apart, so results are fixed by the seed and the input.
 """
 
 from __future__ import annotations
@@ -21,8 +22,26 @@ def _hashed(df: DataFrame, seed: int) -> DataFrame:
     return df.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - _BUCKET_BITS).cast("int")})
 
 
+_CHUNK = 1 << 16
+
+
+def _repeat(df: DataFrame, count: str) -> DataFrame:
+    """Each row repeated ``count`` times, generated in chunks of at most 65,536 so no task makes them all."""
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col(count) / _CHUNK) - 1, F.lit(0)))))
+    chunks = chunks.withColumn("_size", F.least(F.lit(_CHUNK), F.col(count) - F.col("_chunk") * _CHUNK))
+    chunks = chunks.filter(F.col("_size") > 0).repartition("_chunk", "_h")
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int")))).drop("_chunk", "_size", "_copy")
+
+
 def _pick_smallest(hashed: DataFrame, quota: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Mark ``_picked`` on the ``quota`` rows of smallest hash in each group (quota has group_cols + ``quota``)."""
+    """Mark ``_picked`` on the ``quota`` rows of smallest hash in each group (quota has group_cols + ``quota``).
+
+    Whole buckets are decided from the histogram. In the one boundary bucket
+    per group, copies are first counted, so the ranking window sees each
+    distinct row once; a run of copies that the quota cuts through is
+    re-emitted from its count as picked and unpicked copies.
+    """
+    content = [c for c in hashed.columns if not c.startswith("_")]
     hist = hashed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
@@ -36,11 +55,22 @@ def _pick_smallest(hashed: DataFrame, quota: DataFrame, group_cols: list[str]) -
     marked = hashed.join(plan, group_cols + ["_b"], "inner")
     whole = marked.filter(F.col("_mode") != "part").withColumn("_picked", F.col("_mode") == "all")
     edge = marked.filter(F.col("_mode") == "part")
-    order = [F.col("_h")] + [F.col(c) for c in hashed.columns if not c.startswith("_")]
-    edge = edge.withColumn(
-        "_picked", F.row_number().over(Window.partitionBy(*group_cols, "_b").orderBy(*order)) <= F.col("_need")
-    )
-    return whole.unionByName(edge).drop("_mode", "_need")
+    distinct = edge.groupBy(*group_cols, "_b", "_h", "_need", *content).agg(F.count(F.lit(1)).alias("_m"))
+    rank = Window.partitionBy(*group_cols, "_b").orderBy("_h", *content).rowsBetween(Window.unboundedPreceding, -1)
+    distinct = distinct.withColumn("_cum", F.coalesce(F.sum("_m").over(rank), F.lit(0)))
+    distinct = distinct.withColumn("_take", F.least(F.col("_m"), F.greatest(F.col("_need") - F.col("_cum"), F.lit(0))))
+    decided = distinct.filter((F.col("_take") == 0) | (F.col("_take") == F.col("_m"))).select(
+        *group_cols, "_b", "_h", *content, (F.col("_take") > 0).alias("_picked"))
+    settled = edge.join(decided, group_cols + ["_b", "_h"] + content, "inner")
+    cut = distinct.filter((F.col("_take") > 0) & (F.col("_take") < F.col("_m")))
+    picked = _repeat(cut.withColumn("_k", F.col("_take")), "_k").withColumn("_picked", F.lit(True))
+    unpicked = _repeat(cut.withColumn("_k", F.col("_m") - F.col("_take")), "_k").withColumn("_picked", F.lit(False))
+    keep = [*hashed.columns, "_picked"]
+    parts = [whole.select(*keep), settled.select(*keep), picked.select(*keep), unpicked.select(*keep)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def sample_rows(df: DataFrame, n: int = 300_000, seed: int = 42) -> DataFrame:

@@ -91,3 +91,20 @@ def test_history_model_report(spark, small_dir):
     assert set(rows) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
     n = load(spark, small_dir, "interactions").count()
     assert rows["0"].support + rows["1"].support == -(-n // 4)
+
+
+def test_sampling_cuts_through_a_run_of_copies(spark):
+    schema = "question_id long, user_id long, answer_id long, is_correct int, correct_answer int, answer_value int"
+    rows = [(1, 1, 1, 1, 2, 2)] * 3000 + [(2, 2, 2, 0, 1, 3)] * 5 + [(3, i, 100 + i, i % 2, 1, 1) for i in range(20)]
+    df = spark.createDataFrame(rows, schema)
+    for n in (1, 17, 1234, 3010):
+        got = sampling.sample_rows(df, n=n, seed=3)
+        assert got.count() == n
+        assert got.filter(F.col("answer_id") == 1).count() <= 3000
+    tagged = sampling.stratified_split(df, seed=5)
+    assert tagged.count() == len(rows)
+    assert tagged.filter(F.col("split") == "test").count() == -(-len(rows) // 4)
+    for label in (0, 1):
+        have = sum(1 for r in rows if r[3] == label)
+        got = tagged.filter((F.col("split") == "test") & (F.col("is_correct") == label)).count()
+        assert abs(got - 0.25 * have) < 1
