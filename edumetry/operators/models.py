@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -47,9 +48,10 @@ def default_params(name: str) -> dict:
         "model_linear_svm": {"maxIter": 1000, "regParam": 1e-4, "tol": 1e-3, "standardization": False},
         "model_decision_tree": {"maxDepth": 8, "minInstancesPerNode": 200, "maxBins": 64, "seed": 42},
         "model_random_forest": {"numTrees": 80, "maxDepth": 14, "minInstancesPerNode": 50,
-                                "featureSubsetStrategy": "sqrt", "maxBins": 64, "seed": 42},
+                                "featureSubsetStrategy": "sqrt", "maxBins": 32, "seed": 42,
+                                "cacheNodeIds": True, "maxMemoryInMB": 1024},
         "model_gradient_boosting": {"maxIter": 120, "stepSize": 0.05, "maxDepth": 3, "subsamplingRate": 0.8,
-                                    "lossType": "logistic", "seed": 42},
+                                    "lossType": "logistic", "maxBins": 32, "seed": 42},
         "model_mlp": {"maxIter": 50, "stepSize": 1e-3, "solver": "l-bfgs", "seed": 42},
         "model_gaussian_nb": {"modelType": "gaussian"},
     }.get(name, {})
@@ -102,12 +104,17 @@ def fit_model(spark: SparkSession, name: str, train: DataFrame, **params) -> Fit
         stage = SQLTransformer(statement=f"SELECT *, {float(top)} AS prediction, {float(top)} AS __score FROM __THIS__")
         return FittedModel(name, PipelineModel(stages=[stage]), [], time.perf_counter() - start)
     recipe = fit_recipe(spark, labelled, RECIPE_OF[name])
-    prepared = recipe.model().transform(labelled).select("features", "label")
+    # Iterative learners pass over the vectors many times; keep them instead of replaying the recipe.
+    prepared = recipe.model().transform(labelled).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = prepared.count()
     n_features = len(prepared.first()["features"]) if name == "model_mlp" else 0
     if name == "model_logistic" and "regParam" not in params:
         # An L2 weight of 1 on the summed loss (inverse strength C = 1) is 1 / n on MLlib's mean-loss scale.
-        params = dict(params, regParam=1.0 / max(labelled.count(), 1))
-    classifier = _classifier(name, n_features, params).fit(prepared)
+        params = dict(params, regParam=1.0 / max(n_rows, 1))
+    try:
+        classifier = _classifier(name, n_features, params).fit(prepared)
+    finally:
+        prepared.unpersist()
     pipeline = PipelineModel(stages=list(recipe.stages) + [classifier])
     return FittedModel(name, pipeline, recipe.feature_names, time.perf_counter() - start)
 
