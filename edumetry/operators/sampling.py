@@ -33,8 +33,11 @@ def _repeat(df: DataFrame, count: str) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int")))).drop("_chunk", "_size", "_copy")
 
 
-def _pick_smallest(hashed: DataFrame, quota: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Mark ``_picked`` on the ``quota`` rows of smallest hash in each group (quota has group_cols + ``quota``).
+def _pick_smallest(hashed: DataFrame, quota, group_cols: list[str]) -> DataFrame:
+    """Mark ``_picked`` on the ``quota`` rows of smallest hash in each group.
+
+    ``quota`` is a frame of group_cols + ``quota``, or, with no group columns,
+    a scalar column (a subquery), so a single group needs no join at all.
 
     Whole buckets are decided from the histogram. In the one boundary bucket
     per group, copies are first counted, so the ranking window sees each
@@ -45,7 +48,8 @@ def _pick_smallest(hashed: DataFrame, quota: DataFrame, group_cols: list[str]) -
     hist = hashed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    plan = hist.join(quota, group_cols, "inner").select(
+    plan = hist.join(quota, group_cols, "inner") if group_cols else hist.withColumn("quota", quota)
+    plan = plan.select(
         *group_cols, "_b",
         F.when(F.col("_before") + F.col("_cnt") <= F.col("quota"), F.lit("all"))
         .when(F.col("_before") >= F.col("quota"), F.lit("none"))
@@ -76,9 +80,9 @@ def _pick_smallest(hashed: DataFrame, quota: DataFrame, group_cols: list[str]) -
 def sample_rows(df: DataFrame, n: int = 300_000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every row equally likely, fixed by ``seed``."""
     cols = df.columns
-    hashed = _hashed(df, seed).withColumn("_g", F.lit(0))
-    quota = hashed.groupBy("_g").agg(F.least(F.count(F.lit(1)), F.lit(n)).alias("quota"))
-    return _pick_smallest(hashed, quota, ["_g"]).filter("_picked").select(*cols)
+    hashed = _hashed(df, seed)
+    quota = hashed.agg(F.least(F.count(F.lit(1)), F.lit(n))).scalar()
+    return _pick_smallest(hashed, quota, []).filter("_picked").select(*cols)
 
 
 def split_quotas(label_counts: DataFrame, label: str, test_share: float) -> DataFrame:
@@ -109,12 +113,8 @@ def stratified_split(df: DataFrame, label: str = "is_correct", test_share: float
     if stratify is None:
         stats = counts.agg(F.count(F.lit(1)).alias("k"), F.min("_n").alias("m")).first()
         stratify = stats["k"] >= 2 and stats["m"] >= 2
-    if stratify:
-        group = label
-        quota = split_quotas(counts, label, test_share)
-    else:
-        hashed = hashed.withColumn("_g", F.lit(0))
-        group = "_g"
-        quota = hashed.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) * F.lit(float(test_share))).alias("quota"))
-    picked = _pick_smallest(hashed, quota, [group])
+    picked = (
+        _pick_smallest(hashed, split_quotas(counts, label, test_share), [label]) if stratify
+        else _pick_smallest(hashed, hashed.agg(F.ceil(F.count(F.lit(1)) * F.lit(float(test_share)))).scalar(), [])
+    )
     return picked.select(*cols, F.when(F.col("_picked"), "test").otherwise("train").alias("split"))
