@@ -105,26 +105,28 @@ def log_rows_as_text(new_rows: DataFrame) -> DataFrame:
     return new_rows.withColumn("timestamp", iso_utc_text(F.col("timestamp"), new_rows.sparkSession))
 
 
-def append_interactions(spark: SparkSession, new_rows: DataFrame, log_path: str) -> DataFrame:
-    """Append new practice rows to the log at ``log_path`` by column name (created when absent); returns the log."""
-    return sinks.append_rows(spark, log_rows_as_text(new_rows) if dict(new_rows.dtypes).get("timestamp", "").startswith("timestamp") else new_rows, log_path)
+def append_interactions(spark: SparkSession, new_rows: DataFrame, log_path: str, base: DataFrame | None = None) -> DataFrame:
+    """Append new practice rows to the log folder ``log_path`` by column name (created when absent).
 
-
-LOG_COLUMNS = ("student_id", "question_id", "skill_id", "student_answer", "correct", "hint_used", "timestamp", "seq")
+    Returns the whole log: ``base`` (earlier, read-only segments such as the
+    source table, if any) followed by everything in ``log_path``. Only the new
+    rows are written; nothing already logged is rewritten or deduplicated.
+    """
+    is_time = dict(new_rows.dtypes).get("timestamp", "").startswith("timestamp")
+    appended = sinks.append_rows(spark, log_rows_as_text(new_rows) if is_time else new_rows, log_path)
+    if base is None:
+        return appended
+    return base.unionByName(appended, allowMissingColumns=True)
 
 
-def _practice_log_copy(spark: SparkSession, source_dir: str, log_path: str) -> None:
-    """Start a writable practice log from the source folder's log."""
-    sinks.write_parquet(load(spark, source_dir, "interactions"), log_path)
+LOG_COLUMNS = ("student_id", "question_id", "skill_id", "student_answer", "correct", "hint_used", "timestamp", "seq")
 
 
 def append_interactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log the graded submissions into a writable copy of the practice log and return the appended log."""
-    out = run_folder(spark, "append-interactions")
-    log_path = f"{out}/practice_log"
-    _practice_log_copy(spark, source_dir, log_path)
+    """Log the graded submissions as a new segment after the source practice log and return the whole log."""
+    log_path = run_folder(spark, "append-interactions") + "/practice_log"
     new_rows = tutoring.log_submissions(load(spark, source_dir, "submissions"), scan_questions(load(spark, source_dir, "questions")))
-    return append_interactions(spark, new_rows, log_path).select(*LOG_COLUMNS)
+    return append_interactions(spark, new_rows, log_path, base=load(spark, source_dir, "interactions")).select(*LOG_COLUMNS)
 
 
 def tutor_batch_session(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,9 +135,8 @@ def tutor_batch_session(spark: SparkSession, source_dir: str, output_dir: str |
     subs = load(spark, source_dir, "submissions")
     bank = scan_questions(load(spark, source_dir, "questions"))
     sinks.write_parquet(tutoring.tutor_turns(subs, bank), f"{out}/tutor_turns")
-    log_path = f"{out}/practice_log"
-    _practice_log_copy(spark, source_dir, log_path)
-    appended = scan_interactions(append_interactions(spark, tutoring.log_submissions(subs, bank), log_path))
+    appended = scan_interactions(append_interactions(
+        spark, tutoring.log_submissions(subs, bank), f"{out}/practice_log", base=load(spark, source_dir, "interactions")))
     mastery_path = f"{out}/mastery"
     sinks.write_parquet(practice.skill_mastery(appended), mastery_path)
     mastery = spark.read.parquet(mastery_path)
