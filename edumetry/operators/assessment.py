@@ -317,3 +317,50 @@ SELECT CAST(row_number() OVER (ORDER BY wrong_count DESC, top_wrong_share_of_wro
        question_id, answer_value, wrong_count, top_wrong_share_of_wrong
 FROM t ORDER BY rank LIMIT 10
 """
+
+
+def question_discrimination(responses: DataFrame, band: float = 0.27, min_attempts: int = 1) -> DataFrame:
+    """Item discrimination: per question, accuracy of strong minus weak students.
+
+    Students are banded by overall accuracy: 'lower' at or below the ``band``
+    quantile, 'upper' at or above the ``1 - band`` quantile (exact, linearly
+    interpolated). A question that separates the two groups well has a large
+    positive gap; a negative gap flags a suspicious key or wording. Student
+    totals are aggregated and banded first, then joined to the answers, so the
+    join meets one row per student.
+    """
+    students = student_stats(responses, ordered=False)
+    cut = students.agg(F.percentile("accuracy", [band, 1.0 - band]).alias("q"))
+    low, high = cut.select(F.col("q")[0]).scalar(), cut.select(F.col("q")[1]).scalar()
+    bands = students.select(
+        "user_id",
+        F.when(F.col("accuracy") <= low, F.lit("lower")).when(F.col("accuracy") >= high, F.lit("upper")).alias("band"),
+    )
+    tagged = responses.select("question_id", "user_id", "is_correct").join(bands, "user_id", "left")
+    is_up, is_low = F.col("band") == "upper", F.col("band") == "lower"
+    per_q = tagged.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(is_up).alias("upper_attempts"), F.count_if(is_low).alias("lower_attempts"),
+        F.sum(F.when(is_up, F.col("is_correct"))).alias("_uc"), F.sum(F.when(is_low, F.col("is_correct"))).alias("_lc"),
+    ).filter(F.col("attempts") >= F.lit(min_attempts))
+    return per_q.select(
+        "question_id", "attempts", "upper_attempts", "lower_attempts",
+        ratio(F.col("_uc"), F.col("upper_attempts")).alias("upper_accuracy"),
+        ratio(F.col("_lc"), F.col("lower_attempts")).alias("lower_accuracy"),
+    ).withColumn("discrimination", F.col("upper_accuracy") - F.col("lower_accuracy")).orderBy(
+        F.asc_nulls_last("discrimination"), "question_id")
+
+
+QUESTION_DISCRIMINATION_SQL = """
+WITH s AS (SELECT user_id, sum(is_correct)::DOUBLE / count(*) AS acc FROM responses GROUP BY 1),
+c AS (SELECT quantile_cont(acc, 0.27) AS lo, quantile_cont(acc, 0.73) AS hi FROM s),
+b AS (SELECT user_id, CASE WHEN acc <= lo THEN 'lower' WHEN acc >= hi THEN 'upper' END AS band FROM s, c),
+q AS (SELECT r.question_id, count(*) AS attempts,
+             count(*) FILTER (WHERE band = 'upper') AS ua, count(*) FILTER (WHERE band = 'lower') AS la,
+             sum(CASE WHEN band = 'upper' THEN is_correct END) AS uc, sum(CASE WHEN band = 'lower' THEN is_correct END) AS lc
+      FROM responses r LEFT JOIN b USING (user_id) GROUP BY 1)
+SELECT question_id, attempts::BIGINT AS attempts, ua::BIGINT AS upper_attempts, la::BIGINT AS lower_attempts,
+       uc::DOUBLE / nullif(ua, 0) AS upper_accuracy, lc::DOUBLE / nullif(la, 0) AS lower_accuracy,
+       uc::DOUBLE / nullif(ua, 0) - lc::DOUBLE / nullif(la, 0) AS discrimination
+FROM q ORDER BY discrimination NULLS LAST, question_id
+"""

@@ -148,3 +148,21 @@ ANSWERS_BY_HOUR_SQL = """
 SELECT substr(date_answered, 12, 2) AS hour, count(*)::BIGINT AS answers FROM answer_meta
 WHERE date_answered IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def daily_activity(answer_meta: DataFrame) -> DataFrame:
+    """Per calendar day ('yyyy-MM-dd' of date_answered): answers, distinct quizzes and class groups; null dates dropped."""
+    return (
+        answer_meta.filter(F.col("date_answered").isNotNull())
+        .groupBy(F.substring("date_answered", 1, 10).alias("day"))
+        .agg(F.count(F.lit(1)).alias("answers"), F.count_distinct("quiz_id").alias("quizzes"),
+             F.count_distinct("group_id").alias("groups"))
+        .orderBy("day")
+    )
+
+
+DAILY_ACTIVITY_SQL = """
+SELECT substr(date_answered, 1, 10) AS day, count(*)::BIGINT AS answers, count(DISTINCT quiz_id)::BIGINT AS quizzes,
+       count(DISTINCT group_id)::BIGINT AS groups
+FROM answer_meta WHERE date_answered IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

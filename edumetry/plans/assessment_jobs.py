@@ -129,3 +129,11 @@ def scan_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_subject_meta(spark: SparkSession, source_dir: str) -> DataFrame:
     return _scan_subject_meta(load(spark, source_dir, "subject_meta"))
+
+
+def question_discrimination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assessment.question_discrimination(_responses(spark, source_dir))
+
+
+def daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.daily_activity(load(spark, source_dir, "answer_meta"))

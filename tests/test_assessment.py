@@ -33,6 +33,8 @@ CASES = [
     (jobs.answers_by_hour, cohorts.ANSWERS_BY_HOUR_SQL, None, True),
     (jobs.scan_responses, scans.SCAN_RESPONSES_SQL, None, False),
     (jobs.scan_subject_meta, scans.SCAN_SUBJECT_META_SQL, ["subject_id"], False),
+    (jobs.question_discrimination, assessment.QUESTION_DISCRIMINATION_SQL, ["question_id"], False),
+    (jobs.daily_activity, cohorts.DAILY_ACTIVITY_SQL, None, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
