@@ -49,7 +49,7 @@ def default_params(name: str) -> dict:
         "model_decision_tree": {"maxDepth": 8, "minInstancesPerNode": 200, "maxBins": 64, "seed": 42},
         "model_random_forest": {"numTrees": 80, "maxDepth": 14, "minInstancesPerNode": 50,
                                 "featureSubsetStrategy": "sqrt", "maxBins": 32, "seed": 42,
-                                "cacheNodeIds": True, "maxMemoryInMB": 1024},
+                                "cacheNodeIds": True},
         "model_gradient_boosting": {"maxIter": 120, "stepSize": 0.05, "maxDepth": 3, "subsamplingRate": 0.8,
                                     "lossType": "logistic", "maxBins": 32, "seed": 42},
         "model_mlp": {"maxIter": 50, "stepSize": 1e-3, "solver": "l-bfgs", "seed": 42},
@@ -104,9 +104,15 @@ def fit_model(spark: SparkSession, name: str, train: DataFrame, **params) -> Fit
         stage = SQLTransformer(statement=f"SELECT *, {float(top)} AS prediction, {float(top)} AS __score FROM __THIS__")
         return FittedModel(name, PipelineModel(stages=[stage]), [], time.perf_counter() - start)
     recipe = fit_recipe(spark, labelled, RECIPE_OF[name])
-    # Iterative learners pass over the vectors many times; keep them instead of replaying the recipe.
-    prepared = recipe.model().transform(labelled).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = prepared.count()
+    # Iterative learners pass over the vectors many times; keep them instead of replaying the recipe,
+    # spread over the cluster's cores (at least ~20,000 rows a partition) so every pass runs in parallel.
+    prepared = recipe.model().transform(labelled).select("features", "label")
+    n_rows = labelled.count()
+    target = min(spark.sparkContext.defaultParallelism, max(1, -(-n_rows // 20_000)))
+    if prepared.rdd.getNumPartitions() < target:
+        prepared = prepared.repartition(target)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    prepared.count()
     n_features = len(prepared.first()["features"]) if name == "model_mlp" else 0
     if name == "model_logistic" and "regParam" not in params:
         # An L2 weight of 1 on the summed loss (inverse strength C = 1) is 1 / n on MLlib's mean-loss scale.
