@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumetry.operators.encoding import fit_recipe
+from edumetry.session import spread
 
 MODEL_NAMES = (
     "model_majority", "model_logistic", "model_linear_svm", "model_decision_tree",
@@ -94,23 +95,26 @@ def _classifier(name: str, n_features: int, params: dict):
     raise ValueError(f"unknown model {name}")
 
 
-def fit_model(spark: SparkSession, name: str, train: DataFrame, **params) -> FittedModel:
-    """Fit ``name`` on modeling rows (``is_correct`` is the label). Only parameters reach the driver."""
-    start = time.perf_counter()
+def fit_model(spark: SparkSession, name: str, train: DataFrame, recipe=None, recipe_seconds: float = 0.0,
+              **params) -> FittedModel:
+    """Fit ``name`` on modeling rows (``is_correct`` is the label). Only parameters reach the driver.
+
+    ``recipe`` may be a feature recipe already fitted on the same rows (see
+    ``fit_recipe``); its fitting time ``recipe_seconds`` is still counted in
+    the model's fit time.
+    """
+    start = time.perf_counter() - recipe_seconds
     labelled = train.withColumn("label", F.col("is_correct").cast("double"))
     if name == "model_majority":
         counts = {r["is_correct"]: r["n"] for r in labelled.groupBy("is_correct").agg(F.count(F.lit(1)).alias("n")).collect()}
         top = 1 if counts.get(1, 0) >= counts.get(0, 0) else 0
         stage = SQLTransformer(statement=f"SELECT *, {float(top)} AS prediction, {float(top)} AS __score FROM __THIS__")
         return FittedModel(name, PipelineModel(stages=[stage]), [], time.perf_counter() - start)
-    recipe = fit_recipe(spark, labelled, RECIPE_OF[name])
+    recipe = recipe if recipe is not None else fit_recipe(spark, labelled, RECIPE_OF[name])
     # Iterative learners pass over the vectors many times; keep them instead of replaying the recipe,
     # spread over the cluster's cores (at least ~20,000 rows a partition) so every pass runs in parallel.
-    prepared = recipe.model().transform(labelled).select("features", "label")
     n_rows = labelled.count()
-    target = min(spark.sparkContext.defaultParallelism, max(1, -(-n_rows // 20_000)))
-    if prepared.rdd.getNumPartitions() < target:
-        prepared = prepared.repartition(target)
+    prepared = spread(recipe.model().transform(labelled).select("features", "label"), rows=n_rows)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
     n_features = len(prepared.first()["features"]) if name == "model_mlp" else 0

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumetry.operators import evaluation, features, history, models, sampling
+from edumetry.operators.encoding import fit_recipe
 from edumetry.plans.model_jobs import official_modeling_rows
 from edumetry.session import checkpoint_root, run_folder
 from edumetry.sources import sinks
@@ -36,11 +37,22 @@ def _scores_for_metrics(scored: DataFrame, name: str) -> DataFrame:
 
 def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, split: str, out_dir: str,
                      model_names=models.MODEL_NAMES, model_params: dict | None = None):
-    """Fit each model, write its test scores, and return (metrics frame, fitted models by name)."""
+    """Fit each model, write its test scores, and return (metrics frame, fitted models by name).
+
+    Each feature recipe is fitted once and shared by the models that use it;
+    a model's reported fit time still includes its recipe's fitting time.
+    """
     model_params = model_params or {}
-    fitted, timings = {}, []
+    fitted, timings, recipes = {}, [], {}
+    labelled = train.withColumn("label", F.col("is_correct").cast("double"))
     for name in model_names:
-        model = models.fit_model(spark, name, train, **model_params.get(name, {}))
+        kind = models.RECIPE_OF[name]
+        if kind is not None and kind not in recipes:
+            start = time.perf_counter()
+            recipes[kind] = (fit_recipe(spark, labelled, kind), time.perf_counter() - start)
+        recipe, recipe_seconds = recipes.get(kind, (None, 0.0))
+        model = models.fit_model(spark, name, train, recipe=recipe, recipe_seconds=recipe_seconds,
+                                 **model_params.get(name, {}))
         start = time.perf_counter()
         models.score(model, test).write.mode("overwrite").parquet(f"{out_dir}/scores/{name}")
         timings.append((name, float(model.fit_seconds), time.perf_counter() - start))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edumetry.operators import encoding, features, models, sampling
 from edumetry.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from edumetry.session import checkpoint_root
+from edumetry.session import checkpoint_root, spread
 from edumetry.sources.tables import load
 
 
@@ -25,6 +25,9 @@ def official_modeling_rows(spark: SparkSession, source_dir: str, sample_size: in
     if checkpoint:
         checkpoint_root(spark)
         table = table.checkpoint(eager=True)
+        spread_out = spread(table)
+        if spread_out is not table:
+            table = spread_out.checkpoint(eager=True)
     return table
 
 

@@ -60,3 +60,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def spread(df, rows: int | None = None, rows_per_partition: int = 20_000):
+    """``df`` repartitioned over the cluster's cores when it has fewer partitions than its size warrants.
+
+    Adaptive execution packs small results into few partitions, which leaves
+    iterative work (model fitting, repeated statistics) on a few cores. The
+    target is one partition per ``rows_per_partition`` rows, capped at the
+    default parallelism; larger frames are left as they are.
+    """
+    n = rows if rows is not None else df.count()
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max(1, -(-n // rows_per_partition)))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
