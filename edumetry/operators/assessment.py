@@ -109,8 +109,9 @@ def top_distractor(responses: DataFrame, stats: DataFrame | None = None) -> Data
     )
 
 
-def _bin_table(spark: SparkSession, labels, name: str) -> DataFrame:
-    return spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)], f"bin string, bin_order int")
+def _bin_table(spark: SparkSession, labels) -> DataFrame:
+    """The fixed table of bin labels and their 1-based order."""
+    return spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)], "bin string, bin_order int")
 
 
 def _right_closed_bin(value, edges):
@@ -127,7 +128,7 @@ def student_attempt_bins(spark: SparkSession, responses: DataFrame, stats: DataF
     stats = stats if stats is not None else student_stats(responses, ordered=False)
     counted = stats.select(_right_closed_bin(F.col("attempts"), STUDENT_BIN_EDGES).alias("bin_order")).groupBy(
         "bin_order").agg(F.count(F.lit(1)).alias("students"))
-    bins = _bin_table(spark, STUDENT_BIN_LABELS, "students")
+    bins = _bin_table(spark, STUDENT_BIN_LABELS)
     return bins.join(counted, "bin_order", "left").select(
         "bin", "bin_order", F.coalesce(F.col("students"), F.lit(0)).cast("bigint").alias("students")
     ).orderBy("bin_order")
@@ -138,7 +139,7 @@ def question_accuracy_bins(spark: SparkSession, responses: DataFrame, stats: Dat
     stats = stats if stats is not None else question_stats(responses, ordered=False)
     counted = stats.select(_right_closed_bin(F.col("accuracy"), ACCURACY_BIN_EDGES).alias("bin_order")).groupBy(
         "bin_order").agg(F.count(F.lit(1)).alias("questions"))
-    bins = _bin_table(spark, ACCURACY_BIN_LABELS, "questions")
+    bins = _bin_table(spark, ACCURACY_BIN_LABELS)
     return bins.join(counted, "bin_order", "left").select(
         "bin", "bin_order", F.coalesce(F.col("questions"), F.lit(0)).cast("bigint").alias("questions")
     ).orderBy("bin_order")

@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
+    RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -82,8 +83,6 @@ def _classifier(name: str, n_features: int, params: dict):
     if name == "model_decision_tree":
         return DecisionTreeClassifier(**common, **p)
     if name == "model_random_forest":
-        from pyspark.ml.classification import RandomForestClassifier
-
         return RandomForestClassifier(**common, **p)
     if name == "model_gradient_boosting":
         return GBTClassifier(**common, **p)
@@ -146,7 +145,7 @@ def score(model: FittedModel | PipelineModel, rows: DataFrame, name: str | None
     )
 
 
-def feature_importance(model: FittedModel) -> DataFrame | list:
+def feature_importance(model: FittedModel) -> list[tuple[str, float, str]]:
     """(feature, importance, model) rows for tree models, descending; empty for other models."""
     if model.name not in TREE_MODELS:
         return []

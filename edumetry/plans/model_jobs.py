@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumetry.operators import encoding, features, models, sampling
-from edumetry.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from edumetry.session import checkpoint_root, spread
 from edumetry.sources.tables import load
 
