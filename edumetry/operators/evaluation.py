@@ -90,7 +90,9 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 
 def probability_metrics(scores: DataFrame) -> DataFrame:
     """Per model: log loss (probabilities clipped to [eps, 1 - eps]) and Brier score; null without probabilities."""
-    p = F.least(F.greatest(F.col("probability"), F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
+    # greatest and least skip nulls, so a missing probability must stay null explicitly.
+    prob = F.col("probability")
+    p = F.when(prob.isNotNull(), F.least(F.greatest(prob, F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS)))
     y = F.col("label").cast("double")
     loss = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
     return scores.groupBy("model").agg(

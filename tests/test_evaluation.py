@@ -51,3 +51,10 @@ def test_majority_like_scores(spark):
     assert m.recall == 1.0 and m.accuracy == 0.75
     one = spark.createDataFrame([("m", 1, 1, 0.3, 0.3)], "model string, label int, prediction int, score double, probability double")
     assert evaluation.roc_auc(one).collect()[0].roc_auc is None
+
+
+def test_margin_only_model_has_no_probability_metrics(spark):
+    s = spark.createDataFrame([("svm", 1, 1, 2.5, None), ("svm", 0, 0, -1.0, None)],
+                              "model string, label int, prediction int, score double, probability double")
+    r = evaluation.probability_metrics(s).collect()[0]
+    assert r.log_loss is None and r.brier is None
