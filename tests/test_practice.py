@@ -48,3 +48,26 @@ def test_mastery_null_time_counts_as_latest(spark):
     r = practice.skill_mastery(df.withColumn("timestamp", lenient_timestamp(F.col("timestamp")))).collect()[0]
     assert r.recent_accuracy == 0.8
     assert r.attempts == 6
+
+
+def test_scans_name_every_missing_column(spark):
+    from edumetry.sources import scans
+    bank = spark.createDataFrame([("q1", "k")], "question_id string, skill_id string")
+    with pytest.raises(scans.MissingColumnsError) as err:
+        scans.scan_questions(bank)
+    for name in ("question_text", "answer", "answer_type", "difficulty"):
+        assert name in str(err.value)
+    log = spark.createDataFrame([("s", 1)], "student_id string, correct int")
+    with pytest.raises(scans.MissingColumnsError) as err:
+        scans.scan_interactions(log)
+    for name in ("question_id", "skill_id", "student_answer", "hint_used", "timestamp"):
+        assert name in str(err.value)
+
+
+def test_scan_keeps_answer_text_and_extra_columns(spark):
+    from edumetry.sources import scans
+    bank = spark.createDataFrame(
+        [("q1", "k", "t", "4", "numeric", 1, "x"), ("q2", "k", "t", None, "text", 2, "y")],
+        "question_id string, skill_id string, question_text string, answer string, answer_type string, difficulty int, extra string")
+    rows = {r.question_id: r for r in scans.scan_questions(bank).collect()}
+    assert rows["q1"].answer == "4" and rows["q2"].answer is None and rows["q1"].extra == "x"
