@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio
@@ -166,3 +166,29 @@ SELECT substr(date_answered, 1, 10) AS day, count(*)::BIGINT AS answers, count(D
        count(DISTINCT group_id)::BIGINT AS groups
 FROM answer_meta WHERE date_answered IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def distractor_cohorts(responses: DataFrame, student_meta: DataFrame, column: str = "gender") -> DataFrame:
+    """Per cohort value and chosen option: wrong answers and their share of the cohort's wrong answers.
+
+    Options that take a much larger share of one cohort's mistakes than of
+    another's point at wording or notation that misleads that group. Wrong
+    answers are counted per (user, option) first, so the join to student
+    features meets one row per student and option; students without a
+    metadata row form the null cohort.
+    """
+    wrong = responses.filter(F.col("is_correct") == 0).groupBy("user_id", "answer_value").agg(F.count(F.lit(1)).alias("n"))
+    feats = student_features(student_meta).select("user_id", column)
+    per = wrong.join(feats, "user_id", "left").groupBy(column, "answer_value").agg(F.sum("n").cast("bigint").alias("wrong_count"))
+    total = F.sum("wrong_count").over(Window.partitionBy(column))
+    return per.select(column, "answer_value", "wrong_count", total.cast("bigint").alias("cohort_wrong"),
+                      ratio(F.col("wrong_count"), total).alias("share")).orderBy(F.asc_nulls_last(column), "answer_value")
+
+
+DISTRACTOR_COHORTS_SQL = """
+WITH w AS (SELECT r.answer_value, s.gender FROM responses r LEFT JOIN student_meta s USING (user_id) WHERE r.is_correct = 0),
+c AS (SELECT gender, answer_value, count(*) AS wrong_count FROM w GROUP BY 1, 2)
+SELECT gender, answer_value, wrong_count::BIGINT AS wrong_count, (sum(wrong_count) OVER (PARTITION BY gender))::BIGINT AS cohort_wrong,
+       wrong_count::DOUBLE / sum(wrong_count) OVER (PARTITION BY gender) AS share
+FROM c ORDER BY gender NULLS LAST, answer_value
+"""

@@ -137,3 +137,7 @@ def question_discrimination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.daily_activity(load(spark, source_dir, "answer_meta"))
+
+
+def distractor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.distractor_cohorts(_responses(spark, source_dir), load(spark, source_dir, "student_meta"))

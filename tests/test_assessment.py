@@ -35,6 +35,7 @@ CASES = [
     (jobs.scan_subject_meta, scans.SCAN_SUBJECT_META_SQL, ["subject_id"], False),
     (jobs.question_discrimination, assessment.QUESTION_DISCRIMINATION_SQL, ["question_id"], False),
     (jobs.daily_activity, cohorts.DAILY_ACTIVITY_SQL, None, True),
+    (jobs.distractor_cohorts, cohorts.DISTRACTOR_COHORTS_SQL, None, True),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
