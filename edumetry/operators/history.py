@@ -2,9 +2,9 @@
 
 No window here spans a whole student, skill or question: running values use
 the blocked totals of ``edumetry.functions.running`` (hour blocks inside a
-student; student and hour blocks inside a skill or question for the default
-order; day, hour and minute blocks for time order), so a key that holds a
-large share of the log is still spread over many tasks.
+student; student-range, student and hour blocks inside a skill or question
+for the default order; day, hour and minute blocks for time order), so a key
+that holds a large share of the log is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio
+from edumetry.session import checkpoint_root
 from edumetry.functions.running import (
     NULL_TIME_BLOCK,
     day_block,
@@ -32,6 +33,21 @@ def _time_sort_key():
     return F.struct(F.coalesce(F.unix_micros("timestamp"), F.lit(NULL_TIME_BLOCK)), F.col("seq"))
 
 
+def student_ranges(log: DataFrame, ranges: int | None = None) -> DataFrame:
+    """(student_id, _range): contiguous ranges of student ids in text order, numbered upward.
+
+    Range partitioning splits the distinct ids into about ``ranges`` ordered
+    slices, so running totals over a few-valued key (a skill) can accumulate
+    over slices first instead of over every student in one window. The map is
+    checkpointed so every use sees the same slices.
+    """
+    spark = log.sparkSession
+    checkpoint_root(spark)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = log.select("student_id").distinct().repartitionByRange(n, "student_id")
+    return ids.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def history_features(log: DataFrame, order: str = "student") -> DataFrame:
     """Earlier-attempt features for every practice attempt.
 
@@ -51,7 +67,8 @@ def history_features(log: DataFrame, order: str = "student") -> DataFrame:
     base = running_before(base, ["student_id"], ["_hour"], _time_order(), correct, "_st")
     base = previous_value(base, ["student_id"], "_hour", _time_order(), "hint_used", _time_sort_key(), "_prev_hint")
     if order == "student":
-        blocks = ["student_id", "_hour"]
+        base = base.join(student_ranges(base), "student_id", "left")
+        blocks = ["_range", "student_id", "_hour"]
     else:
         base = base.withColumns({"_day": day_block(F.col("timestamp")), "_minute": minute_block(F.col("timestamp"))})
         blocks = ["_day", "_hour", "_minute"]
