@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edumetry.functions.columns import round3
+from edumetry.functions.columns import ratio, round3
 from edumetry.operators.history import attempt_number
 
 
@@ -184,3 +184,81 @@ SELECT student_id, skill_id, attempts,
        CASE WHEN m >= 0.80::DOUBLE THEN 'strong' WHEN m >= 0.60::DOUBLE THEN 'developing' ELSE 'weak' END AS status
 FROM scored
 """
+
+
+def skill_mastery_trend(log: DataFrame, recent_window: int = 5) -> DataFrame:
+    """Mastery of every (student, skill) as it stood at the end of each practice day.
+
+    One row per (student, skill, day with attempts); the score uses every
+    attempt up to and including that day, exactly as ``skill_mastery`` does
+    for the whole log, so the last day of each key equals its current
+    mastery. Attempts without a time count after every dated day, as day
+    null. Everything is bounded per key and day: day totals are accumulated
+    over days, and the latest attempts come from each day's own top five
+    (limited before the shuffle), merged over the last five practice days.
+    """
+    keys = ["student_id", "skill_id"]
+    undated = F.lit("9999-12-31").cast("date")  # sorts after every real day and joins like any other key
+    rows = log.select(*keys, F.coalesce(F.to_date("timestamp"), undated).alias("day"), "timestamp", "seq",
+                      F.col("correct").cast("int").alias("correct"), F.col("hint_used").cast("int").alias("hint_used"))
+    day_order = F.col("day").asc()
+    totals = rows.groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("correct").alias("c"), F.sum("hint_used").alias("h"))
+    upto = Window.partitionBy(*keys).orderBy(day_order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = totals.select(*keys, "day", F.sum("n").over(upto).alias("attempts"),
+                           F.sum("c").over(upto).alias("c_all"), F.sum("h").over(upto).alias("h_all"))
+    latest = Window.partitionBy(*keys, "day").orderBy(F.col("timestamp").desc_nulls_first(), F.col("seq").desc())
+    tops = (
+        rows.withColumn("r", F.row_number().over(latest)).filter(F.col("r") <= recent_window)
+        .groupBy(*keys, "day")
+        .agg(F.collect_list(F.struct(F.coalesce(F.unix_micros("timestamp"), F.lit(2 ** 62)).alias("t"),
+                                     F.col("seq").alias("s"), F.col("correct").alias("y"))).alias("top"))
+    )
+    last_days = Window.partitionBy(*keys).orderBy(day_order).rowsBetween(-(recent_window - 1), 0)
+    merged = tops.select(*keys, "day", F.flatten(F.collect_list("top").over(last_days)).alias("cand"))
+    recent = merged.select(*keys, "day", F.slice(F.sort_array("cand", asc=False), 1, recent_window).alias("rec"))
+    recent = recent.select(*keys, "day", (F.aggregate("rec", F.lit(0), lambda acc, x: acc + x["y"]).cast("double")
+                                          / F.size("rec")).alias("recent_raw"))
+    scored = totals.join(recent, [*keys, "day"], "inner").withColumns({
+        "accuracy_raw": ratio(F.col("c_all"), F.col("attempts")),
+        "hint_raw": ratio(F.col("h_all"), F.col("attempts")),
+    })
+    independence = F.greatest(F.lit(0.0), F.lit(1.0) - F.least(F.col("hint_raw"), F.lit(3.0)) / F.lit(3.0))
+    mastery = F.lit(0.65) * F.col("accuracy_raw") + F.lit(0.25) * F.col("recent_raw") + F.lit(0.10) * independence
+    scored = scored.withColumn("mastery_raw", mastery)
+    status = (F.when(F.col("mastery_raw") >= F.lit(0.80), "strong")
+              .when(F.col("mastery_raw") >= F.lit(0.60), "developing").otherwise("weak"))
+    return scored.select(
+        *keys, F.when(F.col("day") != undated, F.date_format("day", "yyyy-MM-dd")).alias("day"),
+        F.col("attempts").cast("bigint"),
+        round3(F.col("accuracy_raw")).alias("accuracy"),
+        round3(F.col("recent_raw")).alias("recent_accuracy"), round3(F.col("hint_raw")).alias("avg_hint_used"),
+        round3(F.col("mastery_raw")).alias("mastery"), status.alias("status"),
+    )
+
+
+SKILL_MASTERY_TREND_SQL = "WITH" + _TYPED_LOG + """,
+d AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM log),
+days AS (SELECT DISTINCT student_id, skill_id, day FROM d),
+upto AS (
+  SELECT k.student_id, k.skill_id, k.day, x.correct, x.hint_used, x.ts, x.seq
+  FROM days k JOIN d x ON x.student_id = k.student_id AND x.skill_id = k.skill_id
+   AND (k.day IS NULL OR (x.day IS NOT NULL AND x.day <= k.day))
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY student_id, skill_id, day ORDER BY ts DESC NULLS FIRST, seq DESC) AS rn FROM upto),
+agg AS (
+  SELECT student_id, skill_id, day, count(*)::BIGINT AS attempts, avg(correct)::DOUBLE AS acc,
+         avg(CASE WHEN rn <= 5 THEN correct END)::DOUBLE AS rec, avg(hint_used)::DOUBLE AS hint
+  FROM ranked GROUP BY 1, 2, 3
+),
+scored AS (
+  SELECT *, 0.65::DOUBLE * acc + 0.25::DOUBLE * rec
+            + 0.10::DOUBLE * greatest(0.0::DOUBLE, 1.0::DOUBLE - least(hint, 3.0::DOUBLE) / 3.0::DOUBLE) AS m
+  FROM agg
+)
+SELECT student_id, skill_id, strftime(day, '%Y-%m-%d') AS day, attempts,
+       round_even(acc * 1000, 0) / 1000 AS accuracy, round_even(rec * 1000, 0) / 1000 AS recent_accuracy,
+       round_even(hint * 1000, 0) / 1000 AS avg_hint_used, round_even(m * 1000, 0) / 1000 AS mastery,
+       CASE WHEN m >= 0.80::DOUBLE THEN 'strong' WHEN m >= 0.60::DOUBLE THEN 'developing' ELSE 'weak' END AS status
+FROM scored
+"""

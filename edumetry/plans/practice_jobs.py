@@ -17,6 +17,10 @@ def skill_mastery(spark: SparkSession, source_dir: str) -> DataFrame:
     return practice.skill_mastery(_log(spark, source_dir))
 
 
+def skill_mastery_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return practice.skill_mastery_trend(_log(spark, source_dir))
+
+
 def interaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return practice.interaction_summary(_log(spark, source_dir))
 

@@ -7,7 +7,7 @@ from edumetry.plans import assessment_jobs, evaluation_jobs, feature_jobs, model
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 JOBS = [
-    practice_jobs.skill_mastery, practice_jobs.attempt_trend, practice_jobs.student_history,
+    practice_jobs.skill_mastery, practice_jobs.skill_mastery_trend, practice_jobs.attempt_trend, practice_jobs.student_history,
     tutoring_jobs.history_features, tutoring_jobs.hint_levels, tutoring_jobs.recommend_next,
     tutoring_jobs.unseen_questions, tutoring_jobs.resolve_questions, tutoring_jobs.tutor_turns,
     assessment_jobs.answer_option_summary, assessment_jobs.top_distractor, assessment_jobs.dataset_summary,

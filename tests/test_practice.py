@@ -13,6 +13,7 @@ CASES = [
     (practice_jobs.student_kpis, practice.STUDENT_KPIS_SQL, ["student_id"], False),
     (practice_jobs.attempt_trend, practice.ATTEMPT_TREND_SQL, ["seq"], False),
     (practice_jobs.student_history, practice.STUDENT_HISTORY_SQL, ["seq"], False),
+    (practice_jobs.skill_mastery_trend, practice.SKILL_MASTERY_TREND_SQL, ["student_id", "skill_id", "day"], False),
 ]
 
 
