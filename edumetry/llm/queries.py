@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from edumetry.llm.byte_pairs import byte_pairs
 from edumetry.llm.exact_duplicates import exact_duplicates, without_white_space
+from edumetry.llm.language import identify_languages, language_profiles
 from edumetry.llm.language_model import score_texts
 from edumetry.llm.near_duplicates import near_duplicates
+from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import pack_pieces
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
@@ -49,6 +51,13 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("value").alias("ids_crc32"))
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs, held_out = documents(spark, source_dir), remainder(4) == 2
+    found = identify_languages(docs, language_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encodes every text to byte-pair ids and decodes them; digests of both."""
     path = tokenizer_file("byte_bpe_50k.json")
@@ -125,3 +134,9 @@ def without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame
     """Removes 20-word passages that occur earlier; digests of the words left."""
     left = remove_repeated_passages(documents(spark, source_dir), length=20, spacing=False)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best inner products for every twentieth vector, over all vectors."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return top_inner_products(vectors, F.col("vec_id") % 20 == 0, top=20)
