@@ -19,6 +19,7 @@ from edumetry.llm.language_model import score_texts
 from edumetry.llm.near_duplicates import near_duplicates
 from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import pack_pieces
+from edumetry.llm.quality import score_quality
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import read_token_files, write_token_files
@@ -79,6 +80,11 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents(spark, source_dir).select("doc_id", "text").mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of each document, learned from heuristics alone."""
+    return score_quality(documents(spark, source_dir))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents linked by 85 % or more of their three-word shingles."""
     return near_duplicates(documents(spark, source_dir), words=3, percent=85)
