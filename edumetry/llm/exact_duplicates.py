@@ -48,11 +48,8 @@ def exact_duplicates(
     An empty table gives an empty result. Other columns are ignored.
     """
     normal = without_white_space(F.col(text_col))
-    groups = (
-        docs.select(F.length(normal).alias("length"), _group_bit(normal, prefix).alias("bit"))
-        .groupBy("length", "bit")
-        .agg(F.count("*").alias("rows"))
-    )
+    groups = docs.select(F.length(normal).alias("length"), _group_bit(normal, prefix).alias("bit")).groupBy("length", "bit")
+    groups = saved(groups.agg(F.count("*").alias("rows")), "length-groups")
     lengths = _repeated(groups, "length").select("length")
     survivors = _repeated(groups.join(lengths, "length", "left_semi"), "length", "bit")
     bitmap = survivors.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
@@ -77,12 +74,9 @@ def exact_duplicates(
     )
 
     best = F.max(F.struct("_size", F.negative("_id").alias("least_id"), F.negative("_row").alias("least_row"), "_id", "_row"))
-    kept = (
-        hashed.where("_hash IS NOT NULL")
-        .groupBy("_hash")
-        .agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select("_hash", F.col("best._id").alias("keep_id"), F.col("best._row").alias("keep_row"), "group_size")
-    )
+    kept = hashed.where("_hash IS NOT NULL").groupBy("_hash").agg(best.alias("best"), F.count("*").alias("group_size"))
+    # Stored apart, so that the join can divide the rows of a text that very many documents share.
+    kept = saved(kept.select("_hash", F.col("best._id").alias("keep_id"), F.col("best._row").alias("keep_row"), "group_size"), "equal-texts")
     grouped = hashed.join(kept, "_hash").select(
         F.col("_id").alias(id_col), "keep_id", "group_size", (F.col("_row") == F.col("keep_row")).alias("kept"), *carried
     )
