@@ -16,7 +16,7 @@ from edumetry.llm.words import HASHES, mixed, parts, texts_of
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Tokens of one block, and about the distinct n-grams that one task adds up.
-BLOCK_TOKENS, SLICE_TOKENS = 1_500_000, 2_000_000
+BLOCK_TOKENS, SLICE_TOKENS = 500_000, 2_000_000
 #: Buckets of context counts are powers of two; ratios are kept to a sixteenth of a doubling.
 BUCKETS, STEP, RANGE = 40, 16, 1024
 COUNTS = "order int, slice int, counts binary"

@@ -18,7 +18,7 @@ from edumetry.llm.words import HASHES, texts_of, windows
 DEPTH, SLICE_CELLS, MOST_CELLS = 2, 1 << 22, 1 << 28
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Texts of one block, in bytes, and about the windows that one task compares.
-BLOCK_BYTES, SLICE_WINDOWS = 8_000_000, 2_000_000
+BLOCK_BYTES, SLICE_WINDOWS = 2_000_000, 2_000_000
 
 
 def _blocks(batches):
@@ -216,7 +216,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     total = blocks.agg(F.sum("words")).first()[0] or 0
     width = min(MOST_CELLS, max(SLICE_CELLS, 1 << math.ceil(math.log2(total / 2 + 1))))
     parts = blocks.select("texts").mapInArrow(_partition_sketches(length, width), "depth int, slice int, cells binary")
-    merged = parts.repartition("depth", "slice").mapInArrow(_merge_sketches, "depth int, slice int, cells binary")
+    merged = parts.repartition(DEPTH * width // SLICE_CELLS, "depth", "slice").mapInArrow(_merge_sketches, "depth int, slice int, cells binary")
     rows = np.zeros((DEPTH, width // 8), np.uint8)
     for depth, part, cells in merged.toLocalIterator():
         rows[depth, part * SLICE_CELLS // 8 : (part + 1) * SLICE_CELLS // 8] = np.frombuffer(cells, np.uint8)
