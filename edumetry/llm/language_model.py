@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumetry.llm.slices import pack, slice_bounds, unpack
+from edumetry.llm.slices import pack, pack_sorted, slice_bounds, unpack, unpack_sorted
 from edumetry.llm.storage import saved
 from edumetry.llm.words import HASHES, mixed, parts, texts_of
 
@@ -23,15 +23,16 @@ COUNTS = "order int, slice int, counts binary"
 
 
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    """Hashes of 56 bits; the low byte stays empty, which makes them shorter to send."""
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(0xFF)
 
 
 def _blocks(batches):
     """Gathers documents into rows of word numbers, with the block's own dictionary of word hashes."""
 
     def row(ids, learns, lengths, tokens):
-        words, first, numbers = np.unique(np.concatenate(tokens), return_index=True, return_inverse=True)
-        order = np.argsort(first)
+        words, numbers, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # small numbers for frequent words
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order), dtype=np.uint32)
         values = ([ids], [learns], [lengths], [words[order].tobytes()], [pack(rank[numbers])])
@@ -94,7 +95,7 @@ def _ask(slices: int):
                 own = _Block(*[c.as_py() for c in content])
                 for order in (0, 1):
                     keys, counts, cuts = own.keys[order], own.learned(order), slice_bounds(own.keys[order], slices)
-                    rows = [(block.as_py(), order, k, pack(keys[a:b]), pack(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                    rows = [(block.as_py(), order, k, pack_sorted(keys[a:b]), pack(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
                     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["block", "order", "slice", "keys", "counts"])
 
@@ -103,7 +104,7 @@ def _ask(slices: int):
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Corpus counts for each block's keys, and on the first row how many keys the corpus has."""
-    keys = [unpack(x, np.uint64) for x in asked["keys"].to_pylist()]
+    keys = [unpack_sorted(x) for x in asked["keys"].to_pylist()]
     found, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([unpack(x, np.uint32) for x in asked["counts"].to_pylist()])
     totals = np.bincount(which, weights=counts, minlength=len(found)).astype(np.int64)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumetry.llm.slices import pack, slice_bounds, unpack
+from edumetry.llm.slices import pack, pack_sorted, slice_bounds, unpack, unpack_sorted
 from edumetry.llm.storage import saved
 from edumetry.llm.words import HASHES, texts_of, windows
 
@@ -137,7 +137,7 @@ def _ask(length: int, slices: int, sketch):
                 places = starts[first] - np.concatenate(([0], own.ends))[document]
                 known = np.array([-1 if i is None else i for i in ids.as_py()], np.int64)[document]
                 cuts = slice_bounds(keys, slices)
-                rows = [(k, block.as_py(), pack(keys[a:b]), pack(known[a:b]), pack(places[a:b].astype(np.uint32))) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                rows = [(k, block.as_py(), pack_sorted(keys[a:b]), pack(known[a:b]), pack(places[a:b].astype(np.uint32))) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
                 columns = zip(*rows, strict=True) if rows else ((),) * 5
                 kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["slice", "block", "keys", "ids", "places"])
@@ -148,7 +148,8 @@ def _ask(length: int, slices: int, sketch):
 def _answer(asked: pa.Table) -> pa.Table:
     """Which of the blocks' windows start earlier in another block."""
     blocks = asked["block"].to_pylist()
-    keys, ids, places = ([unpack(x, kind) for x in asked[name].to_pylist()] for name, kind in (("keys", np.uint64), ("ids", np.int64), ("places", np.uint32)))
+    keys = [unpack_sorted(x) for x in asked["keys"].to_pylist()]
+    ids, places = ([unpack(x, kind) for x in asked[name].to_pylist()] for name, kind in (("ids", np.int64), ("places", np.uint32)))
     sizes = [len(k) for k in keys]
     owner = np.repeat(np.argsort(np.argsort(blocks)), sizes)
     keys = np.concatenate(keys)

@@ -8,16 +8,28 @@ document has reaches its slice once for each block and never as single rows.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes of ``values`` by significance, so that unused high bytes compress to nothing."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed bytes of ``values``, ordered by significance because high bytes are mostly alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    count, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.Codec("zstd").decompress(data[8:], count * size, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """As ``pack``, for ascending keys: only their distances are kept."""
+    return pack(np.diff(keys, prepend=keys[:0].dtype.type(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def slice_bounds(sorted_keys: np.ndarray, slices: int) -> np.ndarray:
