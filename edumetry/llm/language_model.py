@@ -14,17 +14,17 @@ from edumetry.llm.slices import pack, pack_sorted, slice_bounds, unpack, unpack_
 from edumetry.llm.storage import saved
 from edumetry.llm.words import HASHES, mixed, parts, texts_of
 
-START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
+START, END = np.uint64(0x535441525400), np.uint64(0x454E4400)
 #: Tokens of one block, and about the distinct n-grams that one task adds up.
-BLOCK_TOKENS, SLICE_TOKENS = 500_000, 2_000_000
+BLOCK_TOKENS, SLICE_TOKENS = 1_500_000, 2_000_000
 #: Buckets of context counts are powers of two; ratios are kept to a sixteenth of a doubling.
 BUCKETS, STEP, RANGE = 40, 16, 1024
 COUNTS = "order int, slice int, counts binary"
 
 
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of 56 bits; the low byte stays empty, which makes them shorter to send."""
-    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(0xFF)
+    """Hashes of 48 bits; empty low bytes make them shorter to send."""
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(0xFFFF)
 
 
 def _blocks(batches):
@@ -35,14 +35,14 @@ def _blocks(batches):
         order = np.argsort(-counts, kind="stable")  # small numbers for frequent words
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order), dtype=np.uint32)
-        values = ([ids], [learns], [lengths], [words[order].tobytes()], [pack(rank[numbers])])
+        values = ([ids], [learns], [lengths], [pack(words[order])], [pack(rank[numbers])])
         kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names=["ids", "learns", "lengths", "words", "tokens"])
 
     ids, learns, lengths, tokens, size = [], [], [], [], 0
     for batch in parts(batches):
         for id_, learn, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts_of(batch.column(2)), strict=True):
-            tokens.append(np.append(HASHES.of(text.lower().split()), END))
+            tokens.append(np.append(HASHES.of(text.lower().split()) & ~np.uint64(0xFF), END))
             ids.append(id_)
             learns.append(bool(learn))
             lengths.append(len(tokens[-1]))
@@ -61,7 +61,7 @@ class _Block:
         self.lengths = np.array(lengths, np.int64)
         self.document = np.repeat(np.arange(len(lengths)), self.lengths)
         self.learns = np.array(learns, bool)[self.document]
-        words = np.frombuffer(words, np.uint64)
+        words = unpack(words, np.uint64)
         order = np.argsort(words)
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
@@ -81,11 +81,15 @@ class _Block:
         _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
         return counts[which]
 
-    def contexts(self, words: np.ndarray, starts) -> np.ndarray:
-        """The value of the token before each token; ``starts`` where a document begins."""
-        out = np.concatenate(([0], words[:-1]))
-        out[self.first] = starts
-        return out
+    def contexts(self, counts: np.ndarray, starts: int) -> np.ndarray:
+        return _before(counts, self.first, starts)
+
+
+def _before(counts: np.ndarray, first: np.ndarray, starts: int) -> np.ndarray:
+    """The value of the token before each one; ``starts`` where a document begins."""
+    out = np.concatenate(([0], counts[:-1]))
+    out[first] = starts
+    return out
 
 
 def _ask(slices: int):
@@ -136,16 +140,17 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(contexts, 1)).astype(np.int64), BUCKETS - 1)
 
 
-def _held_out_ratios(tokens: int, documents: int):
-    """Histogram of pair estimate over word estimate, with each document's own counts deleted.
+def _count_tokens(tokens: int, documents: int):
+    """Corpus counts of each token's word and pair, with a histogram for fitting the weights.
 
-    By bucket of the context's count; entry 0 is for pairs and the last for words
-    that no other document has.
+    The histogram has the pair estimate over the word estimate, with each training
+    document's own counts deleted, by bucket of the context's count. Entry 0 is for
+    pairs, and the last for words, that no other document has.
     """
 
     def of(batches):
         for batch in batches:
-            for *content, answers in zip(*batch.columns, strict=True):
+            for ids, known, *content, answers in zip(*batch.columns, strict=True):
                 own = _Block(*[c.as_py() for c in content])
                 word, pair = _counts(own, answers.as_py())
                 others, together = word - own.own(0), pair - own.own(1)
@@ -157,8 +162,10 @@ def _held_out_ratios(tokens: int, documents: int):
                 place[together <= 0] = 0
                 place[others <= 0] = 2 * RANGE + 1
                 use = own.learns & ((context > 0) | (others <= 0))
-                found, counts = np.unique((_bucket(context) * (2 * RANGE + 2) + place)[use], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts, pa.int64())], names=["place", "tokens"])
+                places, counts = np.unique((_bucket(context) * (2 * RANGE + 2) + place)[use], return_counts=True)
+                values = (ids.as_py(), own.lengths, known.as_py(), pack(word.astype(np.uint32)), pack(pair.astype(np.uint32)), places, counts)
+                kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=["ids", "lengths", "known", "words", "pairs", "places", "held_out"])
 
     return of
 
@@ -181,17 +188,18 @@ def fit_weights(table: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray
 def _score(model: Interpolation):
     def of(batches):
         for batch in batches:
-            for ids, *content, answers in zip(*batch.columns, strict=True):
-                own = _Block(*[c.as_py() for c in content])
-                word, pair = _counts(own, answers.as_py())
-                context = own.contexts(word, model.documents)
+            for ids, lengths, words, pairs in zip(*batch.columns, strict=True):
+                lengths = np.array(lengths.as_py(), np.int64)
+                document, first = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
+                word, pair = (unpack(counts.as_py(), np.uint32).astype(np.int64) for counts in (words, pairs))
+                context = _before(word, first, model.documents)
                 simple = np.where(word > 0, (1 - model.unseen) * word / max(1, model.tokens), model.unseen)
                 weight = np.where(context > 0, model.weights[_bucket(context)], 0)
                 chance = weight * pair / np.maximum(context, 1) + (1 - weight) * simple
                 base = np.log10((word + 1) / (model.tokens + model.vocabulary + 1))
-                sums = [np.bincount(own.document, weights=x, minlength=len(own.lengths)) for x in (word > 0, base, np.log10(chance))]
+                known, base, score = (np.bincount(document, weights=x, minlength=len(lengths)) for x in (word > 0, base, np.log10(chance)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.values.cast(pa.int64()), pa.array(own.lengths), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(own.lengths), model.tokens)), pa.array(sums[1]), pa.array(sums[2])],
+                    [ids.values.cast(pa.int64()), pa.array(lengths), pa.array(known.astype(np.int64)), pa.array(np.full(len(lengths), model.tokens)), pa.array(base), pa.array(score)],
                     names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
@@ -232,17 +240,17 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     answers = answers.groupBy("block").agg(
         F.collect_list(F.struct("order", "slice", "counts")).alias("answers"), F.sum(F.when(F.col("order") == 0, F.col("known"))).alias("known")
     )
-    counted = saved(blocks.join(answers, "block"), "counted-blocks")
+    joined = blocks.join(answers, "block").select("ids", "known", "learns", "lengths", "words", "tokens", "answers")
+    kept = "ids array<long>, lengths array<long>, known long, words binary, pairs binary, places array<long>, held_out array<long>"
+    counted = saved(joined.mapInArrow(_count_tokens(tokens, documents), kept), "counted-tokens")
     vocabulary = counted.agg(F.sum("known")).first()[0] or 0
-
-    content = ("learns", "lengths", "words", "tokens", "answers")
-    found = counted.select(*content).mapInArrow(_held_out_ratios(tokens, documents), "place long, tokens long")
+    found = counted.select(F.explode(F.arrays_zip("places", "held_out")).alias("x")).groupBy("x.places").agg(F.sum("x.held_out"))
     table = np.zeros(BUCKETS * (2 * RANGE + 2))
-    for place, count in found.groupBy("place").agg(F.sum("tokens")).collect():
+    for place, count in found.collect():
         table[place] = count
     unseen, weights = fit_weights(table.reshape(BUCKETS, -1))
     model = Interpolation(tokens, vocabulary, documents, unseen, weights)
-    scored = counted.select("ids", *content).mapInArrow(
+    scored = counted.select("ids", "lengths", "words", "pairs").mapInArrow(
         _score(model), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_col)
