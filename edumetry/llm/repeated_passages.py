@@ -18,7 +18,7 @@ from edumetry.llm.words import HASHES, texts_of, windows
 DEPTH, SLICE_CELLS, MOST_CELLS = 2, 1 << 22, 1 << 28
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Texts of one block, in bytes, and about the windows that one task compares.
-BLOCK_BYTES, SLICE_WINDOWS = 2_000_000, 2_000_000
+BLOCK_BYTES, SLICE_WINDOWS = 1_000_000, 2_000_000
 
 
 def _blocks(batches):

@@ -16,7 +16,7 @@ SHIFT = np.uint64(32)
 class WordHashes(dict):
     """64-bit hash of each word; remembers a bounded number of words."""
 
-    limit = 400_000
+    limit = 150_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
