@@ -1,0 +1,8 @@
+import pytest
+
+from edumetry.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    return build_session("local[8]", shuffle_partitions=8, app_name="edumetry-tests")
