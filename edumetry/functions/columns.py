@@ -39,9 +39,15 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+#: A date, a time of day and a zone.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+#: Starts with a whole date.
+ISO_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
 def lenient_timestamp(col: Column) -> Column:
     """Parse ISO-8601 text (``...Z`` or ``...+00:00``, with or without fractions) to a timestamp; other text gives null."""
-    return F.try_to_timestamp(col)
+    return F.when(col.rlike(ISO_TIMESTAMP), F.try_to_timestamp(col))
 
 
 def duck_strip(col: str) -> str:

@@ -123,7 +123,7 @@ def fit_recipe(spark: SparkSession, train: DataFrame, recipe: str, min_frequency
                                 handleInvalid="keep", stringOrderType="alphabetAsc").fit(pooled.filter(
                                     " AND ".join(f"`{c}__pooled` <> '{UNSEEN}'" for c in categorical) or "true"))
         encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical], outputCols=[f"{c}__vec" for c in categorical],
-                                handleInvalid="keep", dropLast=True).fit(indexer.transform(pooled))
+                                dropLast=True).fit(indexer.transform(pooled))  # drops the indexer's slot for unseen levels
         stages += [indexer, encoder]
         names += [f"{c}__vec" for c in categorical]
         for c, lv in zip(categorical, indexer.labelsArray):

@@ -11,6 +11,9 @@ apart, so results are fixed by the seed and the input.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,11 +47,11 @@ def _pick_smallest(hashed: DataFrame, quota, group_cols: list[str]) -> DataFrame
     distinct row once; a run of copies that the quota cuts through is
     re-emitted from its count as picked and unpicked copies.
     """
-    content = [c for c in hashed.columns if not c.startswith("_")]
+    content = [c for c in hashed.columns if not c.startswith("_") and c not in group_cols]
     hist = hashed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    plan = hist.join(quota, group_cols, "inner") if group_cols else hist.withColumn("quota", quota)
+    plan = _matched(hist, quota, group_cols) if group_cols else hist.withColumn("quota", quota)
     plan = plan.select(
         *group_cols, "_b",
         F.when(F.col("_before") + F.col("_cnt") <= F.col("quota"), F.lit("all"))
@@ -56,7 +59,7 @@ def _pick_smallest(hashed: DataFrame, quota, group_cols: list[str]) -> DataFrame
         .otherwise(F.lit("part")).alias("_mode"),
         (F.col("quota") - F.col("_before")).alias("_need"),
     )
-    marked = hashed.join(plan, group_cols + ["_b"], "inner")
+    marked = _matched(hashed, plan, group_cols + ["_b"])
     whole = marked.filter(F.col("_mode") != "part").withColumn("_picked", F.col("_mode") == "all")
     edge = marked.filter(F.col("_mode") == "part")
     distinct = edge.groupBy(*group_cols, "_b", "_h", "_need", *content).agg(F.count(F.lit(1)).alias("_m"))
@@ -65,7 +68,7 @@ def _pick_smallest(hashed: DataFrame, quota, group_cols: list[str]) -> DataFrame
     distinct = distinct.withColumn("_take", F.least(F.col("_m"), F.greatest(F.col("_need") - F.col("_cum"), F.lit(0))))
     decided = distinct.filter((F.col("_take") == 0) | (F.col("_take") == F.col("_m"))).select(
         *group_cols, "_b", "_h", *content, (F.col("_take") > 0).alias("_picked"))
-    settled = edge.join(decided, group_cols + ["_b", "_h"] + content, "inner")
+    settled = _matched(edge, decided, list(dict.fromkeys([*group_cols, "_b", "_h", *content])))
     cut = distinct.filter((F.col("_take") > 0) & (F.col("_take") < F.col("_m")))
     picked = _repeat(cut.withColumn("_k", F.col("_take")), "_k").withColumn("_picked", F.lit(True))
     unpicked = _repeat(cut.withColumn("_k", F.col("_m") - F.col("_take")), "_k").withColumn("_picked", F.lit(False))
@@ -77,6 +80,13 @@ def _pick_smallest(hashed: DataFrame, quota, group_cols: list[str]) -> DataFrame
     return out
 
 
+def _matched(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` in which nulls are equal, so that rows with nulls stay."""
+    other = other.withColumnsRenamed({key: f"{key}__other" for key in keys})
+    same = reduce(and_, [rows[key].eqNullSafe(other[f"{key}__other"]) for key in keys])
+    return rows.join(other, same).drop(*[f"{key}__other" for key in keys])
+
+
 def sample_rows(df: DataFrame, n: int = 300_000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every row equally likely, fixed by ``seed``."""
     cols = df.columns
@@ -101,10 +111,10 @@ def split_quotas(label_counts: DataFrame, label: str, test_share: float) -> Data
 
 
 def stratified_split(df: DataFrame, label: str = "is_correct", test_share: float = 0.25, seed: int = 42,
-                     stratify: bool | None = None) -> DataFrame:
+                     stratify: bool | None = True) -> DataFrame:
     """Tag every row 'train' or 'test': ceil(share * rows) test rows, each label within one row of its share.
 
-    ``stratify=None`` stratifies when every label has at least two rows;
+    ``stratify=None`` stratifies only when every label has at least two rows;
     otherwise one quota applies to all rows together.
     """
     cols = df.columns

@@ -71,8 +71,8 @@ def grade_columns(student_answer: Column, key: Column, answer_type: Column) -> d
         "reason": F.when(is_num, F.when(parsed, REASON_NUMERIC).otherwise(REASON_UNPARSED))
         .when(is_choice, REASON_CHOICE)
         .otherwise(REASON_TEXT),
-        "student_number": F.when(is_num & parsed, s_num),
-        "correct_number": F.when(is_num & parsed, c_num),
+        "student_number": F.when(is_num, s_num),
+        "correct_number": F.when(is_num, c_num),
         "normalized_student_answer": F.when(is_num, F.when(parsed, float_text(s_num)).otherwise(student_answer))
         .when(is_choice, choice_s)
         .otherwise(text_s),
@@ -217,8 +217,8 @@ graded AS (
                   ELSE ts_ = tc_ END, false) AS correct,
     CASE WHEN kind = 'numeric' THEN CASE WHEN sn IS NOT NULL AND cn IS NOT NULL THEN '{REASON_NUMERIC}' ELSE '{REASON_UNPARSED}' END
          WHEN kind = 'multiple_choice' THEN '{REASON_CHOICE}' ELSE '{REASON_TEXT}' END AS reason,
-    CASE WHEN kind = 'numeric' AND sn IS NOT NULL AND cn IS NOT NULL THEN sn END AS student_number,
-    CASE WHEN kind = 'numeric' AND sn IS NOT NULL AND cn IS NOT NULL THEN cn END AS correct_number,
+    CASE WHEN kind = 'numeric' THEN sn END AS student_number,
+    CASE WHEN kind = 'numeric' THEN cn END AS correct_number,
     CASE WHEN kind = 'numeric' THEN CASE WHEN sn IS NOT NULL AND cn IS NOT NULL THEN CAST(sn AS VARCHAR) ELSE student_answer END
          WHEN kind = 'multiple_choice' THEN cs_ ELSE ts_ END AS normalized_student_answer,
     CASE WHEN kind = 'numeric' THEN CASE WHEN sn IS NOT NULL AND cn IS NOT NULL THEN CAST(cn AS VARCHAR) ELSE answer END

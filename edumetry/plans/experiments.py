@@ -107,7 +107,8 @@ def random_split_experiment(spark: SparkSession, source_dir: str, sample_size: i
     """Sample the log, split it 75/25 by label, count priors on the sampled training part only, train and rank."""
     out = output_dir or run_folder(spark, "random-split")
     responses = load(spark, source_dir, "responses")
-    sample = sampling.sample_rows(responses, n=sample_size, seed=seed)
+    checkpoint_root(spark)
+    sample = sampling.sample_rows(responses, n=sample_size, seed=seed).checkpoint(eager=True)
     tagged = sampling.stratified_split(sample, seed=seed)
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
@@ -135,9 +136,9 @@ def history_model_training(spark: SparkSession, source_dir: str, output_path: st
     Saves the fitted pipeline when ``output_path`` is given.
     """
     feats = history.history_features(scan_interactions(load(spark, source_dir, "interactions")), order=order)
-    tagged = sampling.stratified_split(feats.select("seq", "skill_id", "correct", *HISTORY_NUMERIC), label="correct",
-                                       test_share=test_share, seed=seed)
     checkpoint_root(spark)
+    feats = feats.select("seq", "skill_id", "correct", *HISTORY_NUMERIC).checkpoint(eager=True)
+    tagged = sampling.stratified_split(feats, label="correct", test_share=test_share, seed=seed, stratify=None)
     tagged = tagged.withColumn("label", F.col("correct").cast("double")).checkpoint(eager=True)
     train, test = tagged.filter(F.col("split") == "train"), tagged.filter(F.col("split") == "test")
     aggs = []
@@ -151,7 +152,7 @@ def history_model_training(spark: SparkSession, source_dir: str, output_path: st
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
         StringIndexer(inputCol="skill_id", outputCol="skill__idx", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCol="skill__idx", outputCol="skill__vec", handleInvalid="keep", dropLast=True),
+        OneHotEncoder(inputCol="skill__idx", outputCol="skill__vec", dropLast=True),
         VectorAssembler(inputCols=[f"{c}__z" for c in HISTORY_NUMERIC] + ["skill__vec"], outputCol="features"),
         LogisticRegression(maxIter=1000, regParam=1.0 / max(st["__n"], 1), standardization=False),
     ])

@@ -10,15 +10,15 @@ from edumetry.session import checkpoint_root, spread
 from edumetry.sources.tables import load
 
 
-def official_modeling_rows(spark: SparkSession, source_dir: str, sample_size: int = 300_000, seed: int = 42,
+def official_modeling_rows(spark: SparkSession, source_dir: str, sample_size: int | None = 300_000, seed: int = 42,
                            checkpoint: bool = True) -> DataFrame:
-    """Sampled training answers (priors from the whole log) and every held-out answer, with the fifteen features.
+    """Training answers (``sample_size`` of them, or all if it is None; priors from the whole log) and every held-out answer, with the fifteen features.
 
     The table is checkpointed to the shared checkpoint folder so the many
     model fits that follow read it back instead of replaying the joins.
     """
     responses = load(spark, source_dir, "responses")
-    train = sampling.sample_rows(responses, n=sample_size, seed=seed)
+    train = responses if sample_size is None else sampling.sample_rows(responses, n=sample_size, seed=seed)
     table = features.modeling_table(train, load(spark, source_dir, "test_responses"), responses,
                                     load(spark, source_dir, "question_meta"), load(spark, source_dir, "student_meta"))
     if checkpoint:
@@ -35,29 +35,29 @@ def _split(table: DataFrame):
 
 
 def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, _ = _split(official_modeling_rows(spark, source_dir, checkpoint=False))
+    train, _ = _split(official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False))
     return encoding.median_table(train)
 
 
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, _ = _split(official_modeling_rows(spark, source_dir, checkpoint=False))
+    train, _ = _split(official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False))
     medians = {r["feature"]: r["median"] for r in encoding.median_table(train).collect()}
     return encoding.scaling_table(train, medians)
 
 
 def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, _ = _split(official_modeling_rows(spark, source_dir, checkpoint=False))
+    train, _ = _split(official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False))
     return encoding.one_hot_levels(train)
 
 
 def ordinal_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, test = _split(official_modeling_rows(spark, source_dir, checkpoint=False))
+    train, test = _split(official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False))
     return encoding.ordinal_codes(train, test)
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four recipes applied to every modeling row: ids, split, recipe name and its feature vector."""
-    table = official_modeling_rows(spark, source_dir)
+    table = official_modeling_rows(spark, source_dir, sample_size=None)
     train, _ = _split(table)
     parts = []
     for recipe in encoding.RECIPES:
