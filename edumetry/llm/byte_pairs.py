@@ -10,17 +10,9 @@ from functools import cache
 
 import regex
 
-from edumetry.llm.tokens import PieceEncoder, split_at_space_runs
+from edumetry.llm.tokens import BYTE_LEVEL_WORDS, PieceEncoder, byte_letters, split_at_space_runs
 
-#: How byte-level vocabularies of this kind divide a text before merging.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary file, and its byte."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
 
 class BytePairs:

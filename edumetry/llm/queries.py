@@ -23,7 +23,7 @@ from edumetry.llm.quality import score_quality
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import read_token_files, write_token_files
-from edumetry.llm.tokens import library_encoder
+from edumetry.llm.tokens import byte_level_encoder, word_encoder
 from edumetry.llm.words import parts
 
 WHITE_SPACE_RUNS = r"[\x20\x09-\x0D]+"
@@ -46,7 +46,7 @@ def remainder(divisor: int):
 
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes all texts as packed token files, and checks them: start, length and checksum as read back."""
-    load = partial(library_encoder, tokenizer_file("word_bpe_49k.json"), False)
+    load = partial(word_encoder, tokenizer_file("word_bpe_49k.json"))
     files = write_token_files(documents(spark, source_dir), load, vocabulary=49_408, end_id=2)
     rows = read_token_files(files, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), "long")
     return rows.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("value").alias("ids_crc32"))
@@ -111,7 +111,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
     """
 
     def cut(batches):
-        encode, end = library_encoder(tokenizer, True), np.array([end_id], "<u4").tobytes()
+        encode, end = byte_level_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in parts(batches):
             rows = []
             for id_, ids in zip(batch.column(0).to_pylist(), encode([text or "" for text in batch.column(1).to_pylist()]), strict=True):

@@ -21,7 +21,7 @@ from edumetry.llm.quality import score_quality
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from edumetry.llm.tokens import library_encoder
+from edumetry.llm.tokens import byte_level_encoder, word_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, size long"
 DIR = os.environ["TOKENIZER_DIR"]
@@ -111,22 +111,23 @@ def test_language_model(docs, texts):
 def test_encoders_agree_with_the_library():
     from tokenizers import Tokenizer
 
-    for name, spaces in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
-        whole = [e.ids for e in Tokenizer.from_file(f"{DIR}/{name}").encode_batch(ODD_TEXTS, add_special_tokens=False)]
-        assert [np.frombuffer(ids, np.uint32).tolist() for ids in library_encoder(f"{DIR}/{name}", spaces)(ODD_TEXTS)] == whole
-        if spaces:
-            encode, pairs = byte_pairs(f"{DIR}/{name}")
-            assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(ODD_TEXTS)] == whole
-            assert [pairs.decode(ids) for ids in encode(ODD_TEXTS)] == ODD_TEXTS
+    texts = [*ODD_TEXTS, " " * 1_000_000 + "x", "Œuvre\x85DON'T\xa0½ 12", "ΟΔΟΣ İ \0 <|endoftext|>x", "e\u0301 \x1c字"]
+    encode, pairs = byte_pairs(f"{DIR}/byte_bpe_50k.json")
+    for name, encoder in (("byte_bpe_50k.json", byte_level_encoder), ("word_bpe_49k.json", word_encoder)):
+        whole = [e.ids for e in Tokenizer.from_file(f"{DIR}/{name}").encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder(f"{DIR}/{name}")(texts)] == whole
+        if encoder is byte_level_encoder:
+            assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == whole
+            assert [pairs.decode(ids) for ids in encode(texts)] == texts
 
 
 def test_token_files(docs, texts):
     ids = np.random.default_rng(0).integers(0, 1 << 13, 999).astype(np.uint32)
     assert (unpack_ids(pack_ids(ids, 13), 13, 999) == ids).all()
     path = f"{DIR}/word_bpe_49k.json"
-    files = write_token_files(docs, lambda: library_encoder(path, False), 49_408, 2)
+    files = write_token_files(docs, lambda: word_encoder(path), 49_408, 2)
     rows = sorted(read_token_files(files, lambda ids: ids.tolist(), "array<long>").collect())
-    expected = [[*np.frombuffer(row, np.uint32).tolist(), 2] for row in library_encoder(path, False)(texts)]
+    expected = [[*np.frombuffer(row, np.uint32).tolist(), 2] for row in word_encoder(path)(texts)]
     assert [r.value for r in rows] == expected
     assert [r.start for r in rows] == [0, *np.cumsum([len(r) for r in expected])[:-1].tolist()]
 
