@@ -14,6 +14,9 @@ from edumetry.llm.tokens import BYTE_LEVEL_WORDS, PieceEncoder, byte_letters, sp
 
 WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
+#: Words that share one index of pairs; with many more, its random reads leave the processor's cache.
+MERGED_WORDS = 10_000
+
 
 class BytePairs:
     """A vocabulary with its merge ranks, as a tokenizers file has them."""
@@ -78,7 +81,8 @@ class BytePairs:
             texts = self.at_special.split(piece) if self.at_special else [piece]
             parts.append([word for text in texts for word in ([text] if text in self.special else WORDS.findall(text))])
         words = list({word for row in parts for word in row if word not in self.special})
-        found = {word: ids.tobytes() for word, ids in zip(words, self.merge(words), strict=True)}
+        blocks = (words[k : k + MERGED_WORDS] for k in range(0, len(words), MERGED_WORDS))
+        found = {word: ids.tobytes() for block in blocks for word, ids in zip(block, self.merge(block), strict=True)}
         found |= {token: array("I", [i]).tobytes() for token, i in self.special.items()}
         return [b"".join(map(found.__getitem__, row)) for row in parts]
 
