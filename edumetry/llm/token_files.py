@@ -151,4 +151,5 @@ def read_token_files(files: DataFrame, derive: Callable[[np.ndarray], object], k
                     ids[file.ids[low:high] == NO_ID] = pd.NA
                     yield pd.DataFrame({"id": ids, "start": start + file.places[low:high], "n_tokens": lengths[low:high], "value": values})
 
-    return files.select("path", "start").repartition("path").mapInPandas(of, schema)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a stated number keeps the short list spread
+    return files.select("path", "start").repartition(tasks, "path").mapInPandas(of, schema)
