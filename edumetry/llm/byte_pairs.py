@@ -8,6 +8,7 @@ from array import array
 from collections import defaultdict
 from functools import cache
 
+import numpy as np
 import regex
 
 from edumetry.llm.tokens import BYTE_LEVEL_WORDS, PieceEncoder, byte_letters, split_at_space_runs
@@ -18,6 +19,13 @@ WORDS = regex.compile(BYTE_LEVEL_WORDS)
 MERGED_WORDS = 10_000
 
 
+#: A byte that UTF-8 never has.
+WORD_END = 0xFF
+
+#: Two ids of at most this many bits make the key of a pair.
+ID_BITS = 20
+
+
 class BytePairs:
     """A vocabulary with its merge ranks, as a tokenizers file has them."""
 
@@ -26,54 +34,51 @@ class BytePairs:
             content = json.load(file)
         letters, ids = byte_letters(), content["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
-        self.of_byte = {byte: ids[letter] for letter, byte in letters.items()}
+        self.of_byte = {byte: ids[letter] for letter, byte in letters.items()} | {WORD_END: -1}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in content["model"]["merges"]]
-        self.ranks = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.merges = [(ids[a], ids[b], ids[a + b]) for a, b in merges]
+        self.ranks = {left << ID_BITS | right: rank for rank, (left, right, _) in enumerate(self.merges)}
         self.bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.special}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, words: list[str]) -> list[array]:
+    def merge(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, merged together.
 
         All words lie in one sequence. An index has the positions of each pair that
-        can merge, and a heap the pairs by rank. The lowest rank is applied at all
-        its positions at once; the pairs that this breaks are skipped when their turn
-        comes, and the new ones enter the index.
+        can merge, by the pair's rank, and a heap the ranks. The lowest rank is applied
+        at all its positions at once; the pairs that this breaks are skipped when their
+        turn comes, and the new ones enter the index.
         """
-        ids: list[int] = []
-        ends = []
-        for word in words:
-            ids += map(self.of_byte.__getitem__, word.encode())
-            ids.append(-1)
-            ends.append(len(ids))
+        ids = list(map(self.of_byte.__getitem__, b"".join([word.encode() + bytes([WORD_END]) for word in words])))
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        ranks, index, active = self.ranks, defaultdict(list), []
-        for at, pair in enumerate(zip(ids, ids[1:], strict=False)):
-            if pair in ranks:
-                index[pair].append(at)
-        active = [(*ranks[pair], pair) for pair in index]
+        rank_of, index = self.ranks.get, defaultdict(list)
+        for at, rank in enumerate([rank_of(a << ID_BITS | b) for a, b in zip(ids, ids[1:], strict=False)]):
+            if rank is not None:
+                index[rank].append(at)
+        active = list(index)
         heapq.heapify(active)
         while active:
-            _, merged, pair = heapq.heappop(active)
-            left, right = pair
-            for at in sorted(index.pop(pair)):
+            rank = heapq.heappop(active)
+            left, right, merged = self.merges[rank]
+            places = index.pop(rank)
+            for at in sorted(places) if left == right else places:  # a run of one id merges from its start
                 next_ = after[at]
                 if ids[at] != left or ids[next_] != right:
                     continue
                 ids[at], ids[next_] = merged, -2
                 last = after[at] = after[next_]
+                first = before[at]
                 before[last] = at
-                for place, new in ((before[at], (ids[before[at]], merged)), (at, (merged, ids[last]))):
-                    if new in ranks:
+                for place, new in ((first, rank_of(ids[first] << ID_BITS | merged)), (at, rank_of(merged << ID_BITS | ids[last]))):
+                    if new is not None:
                         if new not in index:
-                            heapq.heappush(active, (*ranks[new], new))
+                            heapq.heappush(active, new)
                         index[new].append(place)
-        start, out = 0, []
-        for end in ends:
-            out.append(array("I", [i for i in ids[start:end] if i >= 0]))
-            start = end
-        return out
+        left_over = np.array(ids, np.int64)
+        left_over = left_over[left_over != -2]
+        ends, data = np.flatnonzero(left_over == -1).tolist(), left_over.astype("<u4").tobytes()
+        return [data[4 * start : 4 * end] for start, end in zip([0, *(end + 1 for end in ends)], ends, strict=False)]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         parts = []
@@ -82,7 +87,7 @@ class BytePairs:
             parts.append([word for text in texts for word in ([text] if text in self.special else WORDS.findall(text))])
         words = list({word for row in parts for word in row if word not in self.special})
         blocks = (words[k : k + MERGED_WORDS] for k in range(0, len(words), MERGED_WORDS))
-        found = {word: ids.tobytes() for block in blocks for word, ids in zip(block, self.merge(block), strict=True)}
+        found = {word: ids for block in blocks for word, ids in zip(block, self.merge(block), strict=True)}
         found |= {token: array("I", [i]).tobytes() for token, i in self.special.items()}
         return [b"".join(map(found.__getitem__, row)) for row in parts]
 

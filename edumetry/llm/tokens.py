@@ -34,7 +34,7 @@ class PieceEncoder:
     little-endian unsigned 32-bit bytes.
     """
 
-    limit = 400_000
+    limit = 1_000_000
 
     def __init__(self, split: Callable[[str], list[str]], encode_pieces: Callable[[list[str]], list[bytes]]):
         self.split, self.encode_pieces, self.known = split, encode_pieces, {}
