@@ -42,7 +42,7 @@ def ratio(num: Column, den: Column) -> Column:
 #: A date, a time of day and a zone.
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 #: Starts with a whole date.
-ISO_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 
 
 def lenient_timestamp(col: Column) -> Column:
@@ -50,6 +50,11 @@ def lenient_timestamp(col: Column) -> Column:
     return F.when(col.rlike(ISO_TIMESTAMP), F.try_to_timestamp(col))
 
 
+def dated_timestamp(col: Column) -> Column:
+    """Text that starts with a whole date, as a timestamp (midnight without a time); other text gives null."""
+    return F.when(col.rlike(ISO_DATE), F.try_to_timestamp(col))
+
+
 def duck_strip(col: str) -> str:
     """DuckDB expression stripping the same white space as ``strip_space`` from column ``col``."""
     return f"regexp_replace({col}, '^{SPACE_CLASS}+|{SPACE_CLASS}+$', '', 'g')"

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edumetry.functions.columns import ISO_DATE, ratio
+from edumetry.functions.columns import dated_timestamp, ratio
 from edumetry.operators.assessment import student_stats
 
 
 def student_features(student_meta: DataFrame) -> DataFrame:
     """Per student: gender and premium flag as stored, birth year of a valid date, and missing flags."""
-    birth = F.col("date_of_birth").cast("string")
-    birth_year = F.year(F.when(birth.rlike(ISO_DATE), F.try_to_timestamp(birth))).cast("int")
+    birth_year = F.year(dated_timestamp(F.col("date_of_birth").cast("string"))).cast("int")
     return student_meta.select(
         F.col("user_id").cast("bigint"), F.col("gender").cast("int"), F.col("premium_pupil").cast("int"),
         birth_year.alias("birth_year"),

@@ -262,3 +262,59 @@ SELECT student_id, skill_id, strftime(day, '%Y-%m-%d') AS day, attempts,
        CASE WHEN m >= 0.80::DOUBLE THEN 'strong' WHEN m >= 0.60::DOUBLE THEN 'developing' ELSE 'weak' END AS status
 FROM scored
 """
+
+
+def cohort_mastery(log: DataFrame) -> DataFrame:
+    """Shares of strong, developing and weak students per skill at the end of each week.
+
+    A student counts from the first attempt at the skill on, with the status of all
+    attempts until then. Weeks start on Monday and run, without gaps, to the last one
+    in the log. Attempts without a time count in that last week only.
+
+    Each change of a status adds and removes one student in its week; running sums over
+    these changes give the counts, so no student is repeated for the weeks between.
+    """
+    week = F.to_date(F.date_trunc("week", "timestamp"))
+    last_week = F.lit(log.agg(F.max(week)).first()[0]).cast("date")
+    keys = ["student_id", "skill_id"]
+    by_week = skill_mastery_trend(log).groupBy(
+        *keys, F.coalesce(F.to_date(F.date_trunc("week", "day")), last_week).alias("week_start")
+    ).agg(F.max_by("status", F.coalesce("day", F.lit("undated"))).alias("status"))  # letters sort after digits
+    before = F.lag("status").over(Window.partitionBy(*keys).orderBy("week_start"))
+    statuses = ("strong", "developing", "weak")
+    changes = by_week.withColumn("before", before).groupBy("skill_id", "week_start").agg(*[
+        F.sum((F.col("status") == s).cast("long") - F.coalesce(F.col("before") == s, F.lit(False)).cast("long")).alias(s)
+        for s in statuses
+    ])
+    weeks = changes.groupBy("skill_id").agg(F.min("week_start").alias("first")).where(last_week.isNotNull()).select(
+        "skill_id", F.explode(F.sequence("first", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    until_now = Window.partitionBy("skill_id").orderBy("week_start")
+    counts = weeks.join(changes, ["skill_id", "week_start"], "left").select(
+        "skill_id", "week_start", *[F.sum(F.coalesce(s, F.lit(0))).over(until_now).alias(s) for s in statuses])
+    students = F.col("strong") + F.col("developing") + F.col("weak")
+    return counts.select("skill_id", "week_start", students.alias("students"),
+                         *[ratio(F.col(s), students).alias(f"{s}_share") for s in statuses])
+
+
+COHORT_MASTERY_SQL = "WITH" + _TYPED_LOG + """,
+d AS (SELECT *, CAST(date_trunc('week', timezone('UTC', ts)) AS DATE) AS week FROM log),
+ends AS (SELECT max(week) AS last FROM d),
+weeks AS (
+  SELECT skill_id, CAST(unnest(generate_series(first, last, INTERVAL 7 DAY)) AS DATE) AS week_start, last
+  FROM (SELECT skill_id, coalesce(min(week), any_value(last)) AS first, any_value(last) AS last FROM d, ends GROUP BY skill_id)
+),
+ranked AS (
+  SELECT w.skill_id, w.week_start, d.student_id, d.correct, d.hint_used,
+         row_number() OVER (PARTITION BY w.skill_id, w.week_start, d.student_id ORDER BY d.ts DESC NULLS FIRST, d.seq DESC) AS rn
+  FROM weeks w JOIN d ON d.skill_id = w.skill_id AND (d.week <= w.week_start OR (d.week IS NULL AND w.week_start = w.last))
+),
+scored AS (
+  SELECT skill_id, week_start, student_id,
+         0.65::DOUBLE * avg(correct) + 0.25::DOUBLE * avg(CASE WHEN rn <= 5 THEN correct END)
+         + 0.10::DOUBLE * greatest(0.0::DOUBLE, 1.0::DOUBLE - least(avg(hint_used), 3.0::DOUBLE) / 3.0::DOUBLE) AS m
+  FROM ranked GROUP BY ALL
+)
+SELECT skill_id, week_start, count(*)::BIGINT AS students, avg((m >= 0.80::DOUBLE)::INTEGER) AS strong_share,
+       avg((m >= 0.60::DOUBLE AND m < 0.80::DOUBLE)::INTEGER) AS developing_share, avg((m < 0.60::DOUBLE)::INTEGER) AS weak_share
+FROM scored GROUP BY skill_id, week_start
+"""

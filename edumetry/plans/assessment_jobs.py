@@ -4,8 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edumetry.operators import assessment, cohorts, subjects
+from edumetry.operators import answers, assessment, cohorts, subjects
+from edumetry.session import run_folder
+from edumetry.sources import scans
 from edumetry.sources.scans import scan_responses as _scan_responses
 from edumetry.sources.scans import scan_subject_meta as _scan_subject_meta
 from edumetry.sources.tables import load
@@ -141,3 +144,35 @@ def daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distractor_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.distractor_cohorts(_responses(spark, source_dir), load(spark, source_dir, "student_meta"))
+
+
+def scan_question_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scans.scan_question_meta(load(spark, source_dir, "question_meta"))
+
+
+def scan_student_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scans.scan_student_meta(load(spark, source_dir, "student_meta"))
+
+
+def scan_answer_meta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scans.scan_answer_meta(load(spark, source_dir, "answer_meta"))
+
+
+def clean_answer_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the answer log without repeated rows, contradictory answers apart; returns both parts.
+
+    ``log=clean`` and ``log=quarantine`` in the output folder hold the parts, written in one pass.
+    """
+    out = output_dir or run_folder(spark, "clean-answer-log")
+    part = F.when(F.col("key_conflict") | F.col("label_conflict"), "quarantine").otherwise("clean")
+    checked = answers.checked_answers(_responses(spark, source_dir))
+    checked.withColumn("log", part).write.mode("overwrite").partitionBy("log").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
+
+
+def class_quiz_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answers.class_quiz_report(_responses(spark, source_dir), load(spark, source_dir, "answer_meta"))
+
+
+def misconception_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answers.misconception_links(_responses(spark, source_dir))

@@ -71,10 +71,11 @@ def fit_and_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, spl
     return metrics, fitted
 
 
-def _keep_best(spark, metrics: DataFrame, fitted: dict, test: DataFrame, out_dir: str) -> str:
+def _keep_best(spark, metrics: DataFrame, fitted: dict, out_dir: str) -> str:
+    """Keep the model that ``metrics`` marks as best, its importances, and its scores as the predictions."""
     best = metrics.filter("is_best").select("model").first()["model"]
     model = fitted[best]
-    sinks.write_parquet(models.score(model, test), f"{out_dir}/predictions")
+    sinks.write_parquet(spark.read.parquet(f"{out_dir}/scores/{best}"), f"{out_dir}/predictions")
     rows = models.feature_importance(model)
     importance = spark.createDataFrame(rows, "feature string, importance double, model string")
     sinks.write_csv(importance, f"{out_dir}/feature_importance")
@@ -98,8 +99,9 @@ def official_split_experiment(spark: SparkSession, source_dir: str, sample_size:
     metrics, fitted = fit_and_evaluate(spark, train, test, "public_test", out, model_params=model_params)
     metrics = metrics.select(*METRIC_COLUMNS, "fit_seconds", "predict_seconds", "is_best")
     sinks.write_csv(metrics, f"{out}/metrics")
-    _keep_best(spark, metrics, fitted, test, out)
-    return sinks.read_csv(spark, f"{out}/metrics", metrics.schema)
+    metrics = sinks.read_csv(spark, f"{out}/metrics", metrics.schema)
+    _keep_best(spark, metrics, fitted, out)
+    return metrics
 
 
 def random_split_experiment(spark: SparkSession, source_dir: str, sample_size: int = 300_000, seed: int = 42,
@@ -120,8 +122,9 @@ def random_split_experiment(spark: SparkSession, source_dir: str, sample_size: i
     metrics, fitted = fit_and_evaluate(spark, train, test, "test", out, model_params=model_params)
     metrics = metrics.select(*METRIC_COLUMNS, "fit_seconds", "is_best")
     sinks.write_csv(metrics, f"{out}/metrics")
-    _keep_best(spark, metrics, fitted, test, out)
-    return sinks.read_csv(spark, f"{out}/metrics", metrics.schema)
+    metrics = sinks.read_csv(spark, f"{out}/metrics", metrics.schema)
+    _keep_best(spark, metrics, fitted, out)
+    return metrics
 
 
 HISTORY_NUMERIC = ("prior_attempts", "student_prior_accuracy", "skill_prior_accuracy", "question_prior_accuracy", "hint_used_prev")
@@ -192,11 +195,10 @@ def batch_predict(model: models.FittedModel, rows: DataFrame, output_path: str |
 
 
 def batch_predict_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the logistic model on the training answers and write predictions for every held-out answer."""
-    table = official_modeling_rows(spark, source_dir)
-    train, test = table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
-    fitted = models.fit_model(spark, "model_logistic", train)
-    return batch_predict(fitted, test, run_folder(spark, "batch-predict") + "/predictions")
+    """Train all models, and write the best one's predictions for every held-out answer."""
+    out = run_folder(spark, "batch-predict")
+    official_split_experiment(spark, source_dir, output_dir=out)
+    return spark.read.parquet(f"{out}/predictions")
 
 
 def feature_importance_job(spark: SparkSession, source_dir: str) -> DataFrame:

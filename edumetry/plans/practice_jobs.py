@@ -21,6 +21,10 @@ def skill_mastery_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return practice.skill_mastery_trend(_log(spark, source_dir))
 
 
+def cohort_mastery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return practice.cohort_mastery(_log(spark, source_dir))
+
+
 def interaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return practice.interaction_summary(_log(spark, source_dir))
 

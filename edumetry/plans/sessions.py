@@ -108,22 +108,21 @@ def log_rows_as_text(new_rows: DataFrame) -> DataFrame:
 def append_interactions(spark: SparkSession, new_rows: DataFrame, log_path: str, base: DataFrame | None = None) -> DataFrame:
     """Append new practice rows to the log folder ``log_path`` by column name (created when absent).
 
-    Returns the whole log: ``base`` (earlier, read-only segments such as the
-    source table, if any) followed by everything in ``log_path``. Only the new
-    rows are written; nothing already logged is rewritten or deduplicated.
+    A log that does not exist yet starts with the rows of ``base``, if given.
+    Returns the whole log as read back; nothing already logged is rewritten or
+    deduplicated.
     """
+    if base is not None and sinks.try_read_parquet(spark, log_path) is None:
+        sinks.append_rows(spark, base, log_path)
     is_time = dict(new_rows.dtypes).get("timestamp", "").startswith("timestamp")
-    appended = sinks.append_rows(spark, log_rows_as_text(new_rows) if is_time else new_rows, log_path)
-    if base is None:
-        return appended
-    return base.unionByName(appended, allowMissingColumns=True)
+    return sinks.append_rows(spark, log_rows_as_text(new_rows) if is_time else new_rows, log_path)
 
 
 LOG_COLUMNS = ("student_id", "question_id", "skill_id", "student_answer", "correct", "hint_used", "timestamp", "seq")
 
 
 def append_interactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log the graded submissions as a new segment after the source practice log and return the whole log."""
+    """Write a log of the source practice rows followed by the graded submissions, and return it."""
     log_path = run_folder(spark, "append-interactions") + "/practice_log"
     new_rows = tutoring.log_submissions(load(spark, source_dir, "submissions"), scan_questions(load(spark, source_dir, "questions")))
     return append_interactions(spark, new_rows, log_path, base=load(spark, source_dir, "interactions")).select(*LOG_COLUMNS)

@@ -11,7 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumetry.functions.columns import lenient_timestamp, strip_space
+from edumetry.functions.columns import dated_timestamp, lenient_timestamp, strip_space
+from edumetry.functions.lists import parse_subject_list, subject_list_duckdb
 
 QUESTION_COLUMNS = ("question_id", "skill_id", "question_text", "answer", "answer_type", "difficulty")
 INTERACTION_COLUMNS = ("student_id", "question_id", "skill_id", "student_answer", "correct", "hint_used", "timestamp")
@@ -94,6 +95,29 @@ def scan_subject_meta(raw: DataFrame) -> DataFrame:
     )
 
 
+def scan_question_meta(raw: DataFrame) -> DataFrame:
+    """Questions with their subject list as integers, broadest first; empty where the text holds no valid list."""
+    return raw.select(F.col("question_id").cast("bigint"), parse_subject_list(F.col("subject_ids")).alias("subject_ids"))
+
+
+def scan_student_meta(raw: DataFrame) -> DataFrame:
+    """Students with their date of birth as a date; text without a whole valid date gives null."""
+    return raw.select(
+        F.col("user_id").cast("bigint"), F.col("gender").cast("int"),
+        F.to_date(dated_timestamp(F.col("date_of_birth").cast("string"))).alias("date_of_birth"),
+        F.col("premium_pupil").cast("int"),
+    )
+
+
+def scan_answer_meta(raw: DataFrame) -> DataFrame:
+    """Answer metadata, repeated rows included, with the answer time as a timestamp."""
+    return raw.select(
+        F.col("answer_id").cast("bigint"), dated_timestamp(F.col("date_answered").cast("string")).alias("date_answered"),
+        F.col("confidence").cast("double"),
+        *[F.col(c).cast("bigint") for c in ("group_id", "quiz_id", "scheme_of_work_id")],
+    )
+
+
 # Reference SQL (DuckDB) for the scans, over views named after the raw tables.
 SCAN_INTERACTIONS_SQL = """
 SELECT student_id, question_id, skill_id, student_answer, CAST(correct AS INTEGER) AS correct,
@@ -118,3 +142,14 @@ SELECT subject_id, name,
        level
 FROM subject_meta
 """
+
+SCAN_QUESTION_META_SQL = f"SELECT question_id, {subject_list_duckdb('subject_ids')} AS subject_ids FROM question_meta"
+
+SCAN_STUDENT_META_SQL = """
+SELECT user_id, gender, CAST(try_cast(date_of_birth AS TIMESTAMP) AS DATE) AS date_of_birth, premium_pupil FROM student_meta
+"""
+
+SCAN_ANSWER_META_SQL = """
+SELECT answer_id, try_cast(date_answered AS TIMESTAMP) AS date_answered, confidence, group_id, quiz_id, scheme_of_work_id
+FROM answer_meta
+"""

@@ -59,6 +59,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
             if getattr(series.dt, "tz", None) is not None:
                 series = series.dt.tz_convert("UTC").dt.tz_localize(None)
             out[col] = series.astype("datetime64[us]")
+        elif pd.api.types.infer_dtype(out[col], skipna=True) == "date":
+            out[col] = pd.to_datetime(out[col]).astype("datetime64[us]")
         elif out[col].dtype == object:
             out[col] = out[col].where(out[col].notna(), None)
     return out
