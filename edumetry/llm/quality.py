@@ -20,7 +20,7 @@ LABELLERS = (
     ("symbols a character", 1, (0, 0.01), (0, 0.03)),
     ("capitals a letter", 5, (0, 0.15), (0, 0.4)),
     ("characters a word", 5, (3, 10), (2, 15)),
-    ("distinct words a word, in the first hundred", 40, (0.55, 1), (0.4, 1)),
+    ("distinct words a word, in runs of a hundred", 40, (0.55, 1), (0.4, 1)),
     ("words equal to the one before", 10, (0, 0.04), (0, 0.12)),
     ("sentence ends a word", 20, (0.01, 0.25), (0.002, 0.4)),
 )
@@ -30,18 +30,35 @@ FALSE_ALARMS = 0.002
 BUCKETS = 1 << 18
 
 
+def distinct_share(words: list[bytes], run: int = 100) -> float:
+    """Share of distinct words in a run of ``run`` words, on average over all such runs of the text.
+
+    A text with fewer words is one run. A word counts in the runs that hold it
+    but not its last occurrence before.
+    """
+    if not words:
+        return 0.0
+    run, last, before = min(run, len(words)), {}, []
+    for at, word in enumerate(words):
+        before.append(last.get(word, -1))
+        last[word] = at
+    at = np.arange(len(words))
+    first, final = np.maximum(np.array(before) + 1, at - run + 1), np.minimum(at, len(words) - run)
+    return float(np.maximum(final - first + 1, 0).sum() / (run * (len(words) - run + 1)))
+
+
 def measures(text: bytes) -> tuple[int, list[float]]:
     """Number of words, and what each labeller looks at."""
     words = text.split()
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     capitals, letters = counts[65:91].sum(), counts[65:91].sum() + counts[97:123].sum()
     ends = sum(word.endswith((b".", b"!", b"?")) for word in words)
-    n, first = max(1, len(words)), words[:100]
+    n = max(1, len(words))
     return len(words), [
         counts[list(SYMBOLS)].sum() / max(1, len(text)),
         capitals / max(1, letters),
         (len(text) - len(words)) / n,
-        len(set(first)) / max(1, len(first)),
+        distinct_share(words),
         sum(map(operator.eq, words, words[1:])) / n,
         ends / n,
     ]

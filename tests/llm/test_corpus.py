@@ -17,7 +17,7 @@ from edumetry.llm.language_model import score_texts
 from edumetry.llm.near_duplicates import near_duplicates, shingles
 from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import best_fit, dominant_sets, pack_pieces
-from edumetry.llm.quality import score_quality
+from edumetry.llm.quality import BAD, GOOD, distinct_share, score_quality, votes
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -176,6 +176,18 @@ def test_languages_and_quality(spark):
     assert all(kept[k] == (k < 999) for k in kept)
 
 
+def test_repetition_is_judged_over_the_whole_text():
+    """Made-up words: prose before repeated lines, and repeated lines before prose."""
+    random.seed(2)
+    prose = ["".join(random.choices("abcdefgh", k=5)) for _ in range(1500)]
+    lines = prose[:10] * 150
+    assert votes(" ".join(prose[:100] + lines).encode())[3] == BAD
+    assert votes(" ".join(lines[:100] + prose).encode())[3] == GOOD
+    for words in (prose[:7], lines[:130], random.choices(prose[:60], k=450)):
+        runs = [words[k : k + 100] for k in range(max(1, len(words) - 99))]
+        assert math.isclose(distinct_share(words), np.mean([len(set(r)) / len(r) for r in runs]))
+
+
 def test_empty_tables(spark, nothing):
     for result in (exact_duplicates(nothing), near_duplicates(nothing), remove_repeated_passages(nothing), score_texts(nothing, F.lit(True)),
                    identify_languages(nothing, language_profiles(nothing)), score_quality(nothing)):
