@@ -146,8 +146,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Heuristic labellers vote on every text, and the counts of their vote patterns
     show how far each is to be trusted. The resulting labels train a linear scorer
-    over hashed words and word shapes, on about ``sample_rows`` texts chosen by a hash
-    of their id; it then scores every whole text. Needs no labelled data.
+    over hashed words and word shapes, on at most ``sample_rows`` rows chosen by a hash
+    of id and text; it then scores every whole text. Needs no labelled data.
 
     Returns the id, ``quality`` and ``kept``. Null texts and texts without a word
     score 0.
@@ -163,13 +163,16 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def label(batches):
         for batch in parts(batches):
-            rows = [(*features(text), chances[votes(text)]) for text in texts_of(batch.column(0))]
+            rows = [(*features(text), chances[votes(text)]) for text in texts_of(batch.column(1))]
             columns = ([b.astype(np.int32).tobytes() for b, _, _ in rows], [v.astype(np.float32).tobytes() for _, v, _ in rows], [c for _, _, c in rows])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.float64()), strict=True)], names=["buckets", "values", "label"])
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.float64()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["hash", "buckets", "values", "label"])
 
     share = min(1.0, sample_rows / max(1, sum(patterns.values())))
-    chosen = source.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000)).select("text")
-    sample = chosen.mapInArrow(label, "buckets binary, values binary, label double").toArrow()
+    hashed = source.select(F.xxhash64(F.lit(1), "id", "text").alias("hash"), "text")
+    chosen = hashed.where(F.pmod("hash", F.lit(1_000_000)) < round(share * 1_000_000))
+    labelled = chosen.mapInArrow(label, "hash long, buckets binary, values binary, label double")
+    sample = labelled.orderBy("hash").limit(sample_rows).toArrow()
     rows = [(np.frombuffer(b.as_py(), np.int32), np.frombuffer(v.as_py(), np.float32)) for b, v in zip(sample["buckets"], sample["values"], strict=True)]
     weights = fit_scorer(rows, sample["label"].to_numpy()).astype(np.float32)
 

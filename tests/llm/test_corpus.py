@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from edumetry.llm import quality
 from edumetry.llm.byte_pairs import byte_pairs
 from edumetry.llm.exact_duplicates import exact_duplicates
 from edumetry.llm.language import identify_languages, language_profiles
@@ -188,6 +189,16 @@ def test_repetition_is_judged_over_the_whole_text():
         assert math.isclose(distinct_share(words), np.mean([len(set(r)) / len(r) for r in runs]))
 
 
+def test_quality_learns_from_a_bounded_sample(spark, monkeypatch):
+    """Rows without an id, and copies of one row, stay within the limit."""
+    sizes = []
+    monkeypatch.setattr(quality, "fit_scorer", lambda rows, labels: sizes.append(len(rows)) or np.zeros(quality.BUCKETS + 1))
+    for texts in ([f"text {k}" for k in range(400)], ["text"] * 400):
+        docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+        assert score_quality(docs, sample_rows=100).count() == 400
+    assert 50 < sizes[0] <= 100 and sizes[1] <= 100
+
+
 def test_empty_tables(spark, nothing):
     for result in (exact_duplicates(nothing), near_duplicates(nothing), remove_repeated_passages(nothing), score_texts(nothing, F.lit(True)),
                    identify_languages(nothing, language_profiles(nothing)), score_quality(nothing)):
