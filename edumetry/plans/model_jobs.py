@@ -70,9 +70,9 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _model_job(name: str):
+def _model_job(name: str, sample_size: int | None = 300_000):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        table = official_modeling_rows(spark, source_dir)
+        table = official_modeling_rows(spark, source_dir, sample_size, checkpoint=sample_size is not None)
         train, test = _split(table)
         fitted = models.fit_model(spark, name, train)
         return models.score(fitted, test).select("answer_id", "is_correct", "prediction", "score")
@@ -82,7 +82,7 @@ def _model_job(name: str):
     return job
 
 
-model_majority = _model_job("model_majority")
+model_majority = _model_job("model_majority", sample_size=None)  # one count, so every training answer is read
 model_logistic = _model_job("model_logistic")
 model_linear_svm = _model_job("model_linear_svm")
 model_decision_tree = _model_job("model_decision_tree")

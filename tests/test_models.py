@@ -108,3 +108,12 @@ def test_sampling_cuts_through_a_run_of_copies(spark):
         have = sum(1 for r in rows if r[3] == label)
         got = tagged.filter((F.col("split") == "test") & (F.col("is_correct") == label)).count()
         assert abs(got - 0.25 * have) < 1
+
+
+def test_majority_counts_every_training_answer(spark, small_dir, monkeypatch):
+    """A sample that holds the rarer label only must not matter."""
+    counts = dict(load(spark, small_dir, "responses").groupBy("is_correct").count().collect())
+    rarer = min(counts, key=counts.get)
+    monkeypatch.setattr(sampling, "sample_rows", lambda rows, **_: rows.filter(F.col("is_correct") == rarer))
+    predictions = model_jobs.model_majority(spark, small_dir).select("prediction").distinct().collect()
+    assert [r.prediction for r in predictions] == [1 - rarer]
