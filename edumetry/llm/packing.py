@@ -15,13 +15,40 @@ RANKED_ROWS = 100_000
 Pattern = tuple[tuple[int, int], ...]  # lengths and how often each occurs, in order
 
 
+def _longest(present: list[int], counts: Counter, room: int, used: tuple[int, ...]) -> int:
+    """The longest piece of at most ``room`` besides those in ``used``, or 0."""
+    at = bisect_right(present, room) - 1
+    while at >= 0 and counts[present[at]] <= used.count(present[at]):
+        at -= 1
+    return present[at] if at >= 0 else 0
+
+
+def _beside(length: int, present: list[int], counts: Counter, room: int) -> tuple[int, ...]:
+    """The best company of a piece beside which two others fit but never three; empty if it is not certain.
+
+    The longest partner and the longest piece that fits beside both are best if no
+    two pieces longer than the latter fit. The longest partner alone is best if it
+    is at least as long as any two pieces that fit.
+    """
+    partner = _longest(present, counts, room, (length,))
+    second = _longest(present, counts, room - partner, (length, partner))
+    at = bisect_right(present, second)
+    longer = [k for k in present[at : at + 3] for _ in range(min(2, counts[k] - (k == length)))][:2]
+    if second and (len(longer) < 2 or sum(longer) > room):
+        return partner, second
+    firsts = [k for k in present[: bisect_right(present, room)] if counts[k] > (k == length)]
+    pairs = [(k, _longest(present, counts, room - k, (length, k))) for k in firsts]
+    return (partner,) if all(sum(pair) <= partner for pair in pairs if pair[1]) else ()
+
+
 def dominant_sets(counts: Counter, capacity: int) -> list[tuple[Pattern, int]]:
-    """Fixes the sets of at most two pieces that are at least as good as any other use of their pieces.
+    """Fixes the sets of at most three pieces that are at least as good as any other use of their pieces.
 
     A piece that nothing fits beside stands alone. A partner that fills the
     sequence exactly is best; so is the longest partner if no two pieces fit beside
-    the first one. All pieces of one length are fixed together, again and again
-    until nothing changes. Fixed pieces leave ``counts``.
+    the first one. If two fit but never three, ``_beside`` decides. All pieces of one
+    length are fixed together, again and again until nothing changes. Fixed pieces
+    leave ``counts``.
     """
     fixed, present, changed = [], sorted(k for k, n in counts.items() if n), True
     while changed:
@@ -30,18 +57,19 @@ def dominant_sets(counts: Counter, capacity: int) -> list[tuple[Pattern, int]]:
             if not counts[length]:
                 continue
             room = capacity - length
-            least = [k for k in present[:3] for _ in range(min(2, counts[k] - (k == length)))][:2]
+            least = [k for k in present[:4] for _ in range(min(3, counts[k] - (k == length)))][:3]
             if not least or least[0] > room:
-                pattern, times = ((length, 1),), counts[length]
-            elif counts[room] > (room == length) or sum(least) > room or len(least) == 1:
-                at = bisect_right(present, room) - 1
-                partner = present[at - (present[at] == length and counts[length] == 1)]
-                if partner == length:
-                    pattern, times = ((length, 2),), counts[length] // 2
-                else:
-                    pattern, times = ((length, 1), (partner, 1)), min(counts[length], counts[partner])
+                others = ()
+            elif counts[room] > (room == length) or sum(least[:2]) > room or len(least) == 1:
+                others = (_longest(present, counts, room, (length,)),)
+            elif len(least) == 2 or sum(least) > room:
+                others = _beside(length, present, counts, room)
+                if not others:
+                    continue
             else:
                 continue
+            pattern = tuple(Counter((length, *others)).items())
+            times = min(counts[part] // each for part, each in pattern)
             for part, each in pattern:
                 counts[part] -= each * times
                 if not counts[part]:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -153,6 +154,26 @@ def test_packing(spark):
         assert at <= 64
 
 
+def test_packing_fixes_sets_of_three():
+    """Fixed sets leave a rest that still allows a best packing."""
+    assert dominant_sets(Counter((5, 3, 2)), 10) == [(((5, 1), (3, 1), (2, 1)), 1)]
+
+    @cache
+    def fewest(pieces, rooms=()):
+        if not pieces:
+            return len(rooms)
+        first, rest = pieces[0], pieces[1:]
+        fits = {k for k in rooms if k >= first}
+        return min(fewest(rest, tuple(sorted([*rooms, 20 - first]))), *(fewest(rest, tuple(sorted([*rooms[: rooms.index(k)], *rooms[rooms.index(k) + 1 :], k - first]))) for k in fits), 99)
+
+    random.seed(4)
+    for _ in range(300):
+        counts = Counter(random.choices(range(3, 15), k=8))
+        left = Counter(counts)
+        fixed = sum(times for _, times in dominant_sets(left, 20))
+        assert fixed + fewest(tuple(sorted(left.elements(), reverse=True))) == fewest(tuple(sorted(counts.elements(), reverse=True)))
+
+
 def test_nearest_vectors(spark):
     random.seed(5)
     vectors = [[random.gauss(0, 1) for _ in range(8)] for _ in range(300)] + [[0.5] * 8] * 40 + [None, [float("nan")] * 8, [None] * 8]
