@@ -21,9 +21,25 @@ from edumetry.llm.storage import saved
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+#: Column with a number of its own for each row, in the order of ``doc_id``. No stage returns it.
+ROW = "_document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``, so that rows without an id, or with a shared one, count one by one.
+
+    The id itself is the number if every row has its own. Otherwise a sorted copy is
+    stored, so that the numbers stay as they are.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    ordered = docs.orderBy("doc_id", F.monotonically_increasing_id())
+    return saved(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents with an id in ``kept``, each once; rows without an id are dropped."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The rows of ``docs`` whose number is in ``kept``, without the number."""
+    return docs.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,27 +47,30 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
     The language found replaces a missing ``lang``.
     """
-    found = identify_languages(docs, language_profiles(docs))
-    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc_id", "lang_pred")
-    kept = docs.join(found.dropDuplicates(["doc_id"]), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    columns, docs = docs.columns, _numbered(docs)
+    found = identify_languages(docs, language_profiles(docs), id_col=ROW)
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(ROW, "lang_pred")
+    return docs.join(found, ROW).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the longest document of each group that differs in white space only."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    docs = _numbered(docs)
+    return _only(docs, exact_duplicates(docs, id_col=ROW).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group linked by 80 % of their five-word shingles."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    docs = _numbered(docs)
+    return _only(docs, near_duplicates(docs, id_col=ROW).where("kept"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cuts passages of 50 words that an earlier document has; texts left without a word go."""
-    left = remove_repeated_passages(docs, length=50).where("n_words > n_removed").select("doc_id", F.col("text").alias("left"))
-    kept = docs.drop("text").join(left, "doc_id").withColumn("text", F.col("left"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    columns, docs = docs.columns, _numbered(docs)
+    left = remove_repeated_passages(docs, id_col=ROW, length=50).where("n_words > n_removed").select(ROW, F.col("text").alias("left"))
+    kept = docs.drop("text").join(left, ROW).withColumn("text", F.col("left"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -232,3 +232,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
         docs = kept
     assert corpus_pipeline.packed(spark, docs, "").count() >= docs.count()
+
+
+def test_pipeline_keeps_documents_with_shared_or_missing_ids(spark):
+    """Made-up prose: every text differs, so every row stays."""
+    random.seed(8)
+    texts = [" ".join("".join(random.choices("abcdefgh", k=4)) for _ in range(60)) for _ in range(12)]
+    docs = saved(spark.createDataFrame([((None, 5, k)[k % 3], text, "en", None, None, k, None) for k, text in enumerate(texts)], SCHEMA), "test-ids")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, ""), "test-stage")
+        assert sorted(r.text for r in docs.collect()) == sorted(texts), name
