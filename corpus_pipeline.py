@@ -45,10 +45,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops texts without letters and texts unlike every language of the corpus.
 
-    The language found replaces a missing ``lang``.
+    The language found replaces a missing ``lang``. If no document has a ``lang``, there
+    is nothing to compare with, and every text with a letter stays as it is.
     """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     columns, docs = docs.columns, _numbered(docs)
-    found = identify_languages(docs, language_profiles(docs), id_col=ROW)
+    found = identify_languages(docs, profiles, id_col=ROW)
     found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(ROW, "lang_pred")
     return docs.join(found, ROW).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
 

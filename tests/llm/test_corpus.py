@@ -242,3 +242,8 @@ def test_pipeline_keeps_documents_with_shared_or_missing_ids(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = saved(stage(spark, docs, ""), "test-stage")
         assert sorted(r.text for r in docs.collect()) == sorted(texts), name
+
+
+def test_pipeline_keeps_texts_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(k, text, None, None, None, k, None) for k, text in enumerate(["One text.", "\u65e5\u672c", "12 !", "", None])], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.in_a_known_language(spark, docs, "").collect()) == [0, 1]
