@@ -12,14 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edumetry.llm.alignment import align_vocabularies, byte_level_vocabulary, piece_vocabulary
 from edumetry.llm.byte_pairs import byte_pairs
 from edumetry.llm.exact_duplicates import exact_duplicates, without_white_space
 from edumetry.llm.language import identify_languages, language_profiles
 from edumetry.llm.language_model import score_texts
+from edumetry.llm.manifest import dataset_manifest, leaf_digest, proofs
 from edumetry.llm.near_duplicates import near_duplicates
 from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import pack_pieces
 from edumetry.llm.quality import score_quality
+from edumetry.llm.quality_rules import apply_quality_rules
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import read_token_files, write_token_files
@@ -146,3 +149,29 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 best inner products for every twentieth vector, over all vectors."""
     vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
     return top_inner_products(vectors, F.col("vec_id") % 20 == 0, top=20)
+
+
+def rule_based_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of each document, and whether it passes rules that follow its language and source."""
+    return apply_quality_rules(documents(spark, source_dir))
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proves every document against the root of all, and a seventh of them with a changed length.
+
+    The changed ones show that a proof fails if a single number of a row differs.
+    """
+
+    def digest(n_chars):
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when((remainder(7) == 0) & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1))
+    return proofs(*dataset_manifest(documents(spark, source_dir), digest(F.col("n_chars")), changed)).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document, with a digest of the groups."""
+    load_a = partial(byte_level_vocabulary, tokenizer_file("byte_bpe_50k.json"))
+    load_b = partial(piece_vocabulary, tokenizer_file("piece_bpe_32k.model"))
+    rows = align_vocabularies(documents(spark, source_dir), load_a, load_b, lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest())
+    return rows.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("value").alias("groups_sha256"), "n_group_links")
