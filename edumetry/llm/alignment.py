@@ -27,7 +27,7 @@ from edumetry.llm.words import parts
 #: A space that follows a word; no token of either vocabulary crosses its start.
 NEXT_PIECE = re.compile(f" (?<=[^{SPACE}] )")
 #: A block of documents ends beyond this many characters.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 3_000_000
 BLOCKS = "block long, pairs array<long>, links array<long>, documents binary, pieces binary"
 
 
