@@ -9,7 +9,7 @@ small dimension join plus one join to per-student totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio
@@ -186,6 +186,65 @@ def feature_frame(rows: DataFrame, question_meta: DataFrame, student_meta: DataF
 MODELING_COLUMNS = ("answer_id", "user_id", "question_id", "is_correct", "split") + NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 
+def question_knowledge(statistics_rows: DataFrame, question_meta: DataFrame) -> DataFrame:
+    """One row for every question with answers or metadata: subject features, answer key and training counts.
+
+    ``question_n`` and ``question_s`` count its answers and correct ones, ``subject_n`` and
+    ``subject_s`` those of all questions with its leaf subject.
+    """
+    per_key = statistics_rows.groupBy("question_id", "correct_answer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("is_correct").cast("bigint")).alias("s"))
+    per_q = per_key.groupBy("question_id").agg(
+        F.sum("n").alias("question_n"), F.sum("s").alias("question_s"),
+        F.negative(F.max(F.struct("n", F.negative("correct_answer").alias("key")))["key"]).cast("int").alias("answer_key"))
+    known = question_features(question_meta).join(per_q, "question_id", "full").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(-1)).cast("int") for c in ("leaf_subject_id", "level1_subject_id")})
+    per_leaf = known.groupBy("leaf_subject_id").agg(F.sum("question_n").alias("subject_n"), F.sum("question_s").alias("subject_s"))
+    return known.join(per_leaf, "leaf_subject_id", "left")
+
+
+def student_knowledge(statistics_rows: DataFrame, student_meta: DataFrame) -> DataFrame:
+    """One row for every student with answers or metadata: student features and training counts."""
+    per_user = statistics_rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("student_n"), F.sum(F.col("is_correct").cast("bigint")).alias("student_s"))
+    return student_features(student_meta).join(per_user, "user_id", "full")
+
+
+def overall_knowledge(statistics_rows: DataFrame, questions: DataFrame) -> dict[str, DataFrame]:
+    """One-value tables: the training accuracy, and the counts of questions without a leaf subject."""
+    unlisted = questions.filter(F.col("leaf_subject_id") == -1)
+    return {
+        "accuracy": statistics_rows.agg(ratio(F.sum(F.col("is_correct").cast("bigint")), F.count(F.lit(1)))),
+        "subject_n": unlisted.agg(F.coalesce(F.max("subject_n"), F.lit(0))),
+        "subject_s": unlisted.agg(F.coalesce(F.max("subject_s"), F.lit(0))),
+    }
+
+
+def with_model_features(rows: DataFrame, questions: DataFrame, students: DataFrame, overall: dict[str, Column]) -> DataFrame:
+    """The modeling columns of answers tagged by ``split``, from one join to questions and one to students.
+
+    Training answers leave themselves out of their priors. Answers without a
+    ``correct_answer`` get the question's inferred key, -1 if it has none.
+    """
+    joined = rows.join(questions, "question_id", "left").join(students, "user_id", "left")
+    own = (F.col("split") == "train").cast("bigint")
+    features = {}
+    for prefix, _ in PRIOR_KEYS:
+        n, s = (F.coalesce(F.col(f"{prefix}_{c}"), overall.get(f"{prefix}_{c}", F.lit(0))).cast("bigint") for c in ("n", "s"))
+        features[f"{prefix}_attempts_prior"] = F.greatest(n - own, F.lit(0)).cast("bigint")
+        features[f"{prefix}_accuracy_prior"] = F.when(n == own, overall["accuracy"]).otherwise(
+            ratio(F.greatest(s - own * F.col("is_correct"), F.lit(0)), n - own)).cast("double")
+    return joined.select(
+        "answer_id", "user_id", "question_id", "is_correct", "split", *[value.alias(name) for name, value in features.items()],
+        F.coalesce(F.col("subject_count"), F.lit(0)).cast("int").alias("subject_count"),
+        F.col("birth_year").cast("double").alias("birth_year"),
+        *[F.coalesce(F.col(c), F.lit(1)).cast("int").alias(c) for c in ("birth_year_missing", "premium_missing")],
+        *[_int_text(F.col(c)).alias(c) for c in ("gender", "premium_pupil")],
+        _int_text(F.coalesce("correct_answer", "answer_key", F.lit(-1))).alias("correct_answer"),
+        *[_int_text(F.coalesce(F.col(c), F.lit(-1))).alias(c) for c in ("leaf_subject_id", "level1_subject_id")],
+    )
+
+
 def modeling_table(train_rows: DataFrame, test_rows: DataFrame, statistics_rows: DataFrame,
                    question_meta: DataFrame, student_meta: DataFrame) -> DataFrame:
     """Training and test rows with ids, label, split and the fifteen model features.
@@ -195,18 +254,13 @@ def modeling_table(train_rows: DataFrame, test_rows: DataFrame, statistics_rows:
     Training rows get leave-one-out priors, test rows held-out priors and,
     when they carry no key of their own, the inferred answer key (-1 when unknown).
     """
-    train = train_rows.select("answer_id", "user_id", "question_id", "is_correct", "correct_answer")
-    train = _with_priors(train, statistics_rows, question_meta, leave_one_out=True)
-    train = _attach_features(train, question_meta, student_meta, keep=PRIOR_COLUMNS).withColumn("split", F.lit("train"))
-    if "correct_answer" in test_rows.columns:
-        test = test_rows.select("answer_id", "user_id", "question_id", "is_correct", "correct_answer")
-    else:
-        keys = infer_answer_key(statistics_rows)
-        test = test_rows.select("answer_id", "user_id", "question_id", "is_correct").join(keys, "question_id", "left").withColumn(
-            "correct_answer", F.coalesce(F.col("correct_answer"), F.lit(-1)))
-    test = _with_priors(test, statistics_rows, question_meta, leave_one_out=False)
-    test = _attach_features(test, question_meta, student_meta, keep=PRIOR_COLUMNS).withColumn("split", F.lit("test"))
-    return train.unionByName(test).select(*MODELING_COLUMNS)
+    columns = ["answer_id", "user_id", "question_id", "is_correct", "correct_answer"]
+    if "correct_answer" not in test_rows.columns:
+        test_rows = test_rows.withColumn("correct_answer", F.lit(None).cast("int"))
+    rows = train_rows.select(*columns, F.lit("train").alias("split")).unionByName(test_rows.select(*columns, F.lit("test").alias("split")))
+    questions = question_knowledge(statistics_rows, question_meta)
+    overall = {name: value.scalar() for name, value in overall_knowledge(statistics_rows, questions).items()}
+    return with_model_features(rows, questions, student_knowledge(statistics_rows, student_meta), overall).select(*MODELING_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the raw views.

@@ -39,7 +39,6 @@ RECIPE_OF = {
     "model_decision_tree": "ordinal", "model_random_forest": "ordinal", "model_gradient_boosting": "numeric",
     "model_mlp": "scaled", "model_gaussian_nb": "ordinal",
 }
-MARGIN_MODELS = {"model_linear_svm"}
 TREE_MODELS = {"model_decision_tree", "model_random_forest", "model_gradient_boosting"}
 
 
@@ -68,10 +67,6 @@ class FittedModel:
     feature_names: list[str]
     fit_seconds: float
 
-    @property
-    def has_probability(self) -> bool:
-        return self.name not in MARGIN_MODELS
-
 
 def _classifier(name: str, n_features: int, params: dict):
     p = dict(default_params(name), **params)
@@ -128,20 +123,18 @@ def fit_model(spark: SparkSession, name: str, train: DataFrame, recipe=None, rec
     return FittedModel(name, pipeline, recipe.feature_names, time.perf_counter() - start)
 
 
-def score(model: FittedModel | PipelineModel, rows: DataFrame, name: str | None = None) -> DataFrame:
-    """Apply a fitted model: ids, label, prediction (0/1) and score, with ``has_probability``."""
-    pipeline = model.pipeline if isinstance(model, FittedModel) else model
-    name = model.name if isinstance(model, FittedModel) else name
-    out = pipeline.transform(rows)
-    if "__score" in out.columns:
-        s = F.col("__score")
-    elif name in MARGIN_MODELS:
-        s = vector_to_array(F.col("rawPrediction"))[1]
-    else:
-        s = vector_to_array(F.col("probability"))[1]
+def score(model: FittedModel | PipelineModel, rows: DataFrame) -> DataFrame:
+    """Apply a fitted or loaded model: ids, label, prediction (0/1) and score, with ``has_probability``.
+
+    The score is the class-1 probability, or the margin of a model that gives no probability.
+    ``rows`` may be a stream.
+    """
+    out = (model.pipeline if isinstance(model, FittedModel) else model).transform(rows)
+    margin = not {"__score", "probability"} & set(out.columns)
+    s = F.col("__score") if "__score" in out.columns else vector_to_array(F.col("rawPrediction" if margin else "probability"))[1]
     return out.select(
         "answer_id", "user_id", "question_id", "is_correct", F.col("prediction").cast("int").alias("prediction"),
-        s.cast("double").alias("score"), F.lit(name not in MARGIN_MODELS).alias("has_probability"),
+        s.cast("double").alias("score"), F.lit(not margin).alias("has_probability"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -185,7 +185,7 @@ def random_split_experiment_job(spark: SparkSession, source_dir: str) -> DataFra
     return random_split_experiment(spark, source_dir)
 
 
-def batch_predict(model: models.FittedModel, rows: DataFrame, output_path: str | None = None) -> DataFrame:
+def batch_predict(model: models.FittedModel | PipelineModel, rows: DataFrame, output_path: str | None = None) -> DataFrame:
     """Score rows with a fitted model; with ``output_path`` the predictions table is written and read back."""
     scored = models.score(model, rows)
     if output_path is None:
@@ -194,11 +194,18 @@ def batch_predict(model: models.FittedModel, rows: DataFrame, output_path: str |
     return rows.sparkSession.read.parquet(output_path)
 
 
-def batch_predict_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train all models, and write the best one's predictions for every held-out answer."""
+def batch_predict_job(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Write predictions for every held-out answer, by the model saved at ``model_path``.
+
+    Without one, all eight models are trained on a sample of 300,000 training answers
+    first, and the best makes the predictions.
+    """
     out = run_folder(spark, "batch-predict")
-    official_split_experiment(spark, source_dir, output_dir=out)
-    return spark.read.parquet(f"{out}/predictions")
+    if model_path is None:
+        official_split_experiment(spark, source_dir, output_dir=out)
+        return spark.read.parquet(f"{out}/predictions")
+    table = official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False)
+    return batch_predict(PipelineModel.load(model_path), table.filter(F.col("split") == "test"), f"{out}/predictions")
 
 
 def feature_importance_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,8 +217,6 @@ def feature_importance_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def persist_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit, save and reload the logistic model; score held-out answers with both and flag agreement."""
-    from pyspark.ml import PipelineModel
-
     table = official_modeling_rows(spark, source_dir)
     train, test = table.filter(F.col("split") == "train"), table.filter(F.col("split") == "test")
     fitted = models.fit_model(spark, "model_logistic", train)
@@ -219,7 +224,7 @@ def persist_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fitted.pipeline.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     a = models.score(fitted, test).select("answer_id", F.col("prediction").alias("p0"), F.col("score").alias("s0"))
-    b = models.score(reloaded, test, name="model_logistic")
+    b = models.score(reloaded, test)
     return b.join(a, "answer_id", "inner").select(
         "answer_id", "is_correct", "prediction", "score",
         ((F.col("prediction") == F.col("p0")) & (F.abs(F.col("score") - F.col("s0")) <= 1e-12)).alias("matches_fitted"),

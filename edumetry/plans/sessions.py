@@ -1,5 +1,5 @@
 """Whole-run jobs that write results: the answer-log profile, the practice-log export, a tutoring batch
-session, log appends and the two streams."""
+session, log appends and the three streams."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumetry.functions.lists import subject_list_duckdb as _subject_list_duckdb
-from edumetry.operators import assessment, cohorts, practice, recommend, subjects, tutoring
+from edumetry.operators import assessment, cohorts, models, practice, recommend, subjects, tutoring
 from edumetry.operators.recommend import recommend_next_sql as _recommend_next_sql
 from edumetry.operators.tutoring import LOG_SUBMISSIONS_SQL as _LOG_SUBMISSIONS_SQL
+from edumetry.plans.model_jobs import official_modeling_rows
 from edumetry.session import run_folder
 from edumetry.sources import sinks
 from edumetry.sources.scans import scan_interactions, scan_questions
 from edumetry.sources.tables import load, table_path
 from edumetry.streaming import grading as grading_stream
 from edumetry.streaming import mastery as mastery_stream
+from edumetry.streaming import scoring as scoring_stream
 from edumetry.streaming.timefmt import iso_utc_text
 
 
@@ -165,6 +167,23 @@ def stream_mastery(spark: SparkSession, source_dir: str, output_dir: str | None
     return mastery_stream.run_mastery(spark, glob, out)
 
 
+def stream_scoring(spark: SparkSession, source_dir: str, model_path: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Score the held-out answers as a stream with a saved model, restart once on the same checkpoint, and return the scores.
+
+    Without ``model_path``, a decision tree is fitted on all training answers and saved first.
+    """
+    out = output_dir or run_folder(spark, "stream-scoring")
+    if model_path is None:
+        model_path = f"{out}/model"
+        table = official_modeling_rows(spark, source_dir, sample_size=None)
+        models.fit_model(spark, "model_decision_tree", table.filter(F.col("split") == "train")).pipeline.write().overwrite().save(model_path)
+    tables = [load(spark, source_dir, name) for name in ("responses", "question_meta", "student_meta")]
+    scoring_stream.save_knowledge(*tables, f"{out}/knowledge")
+    arguments = (spark, _arrivals(source_dir, "test_responses"), model_path, f"{out}/knowledge", out)
+    scoring_stream.run_scoring(*arguments)
+    return scoring_stream.run_scoring(*arguments)
+
+
 # Reference SQL (DuckDB) for the written results and the session outcome.
 
 ASSESSMENT_PROFILE_SQL = """

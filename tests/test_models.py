@@ -73,7 +73,7 @@ def test_reloaded_model_predicts_the_same(spark, small_table, tmp_path):
     train, test = small_table
     fitted = models.fit_model(spark, "model_logistic", train)
     fitted.pipeline.write().overwrite().save(str(tmp_path / "m"))
-    again = models.score(PipelineModel.load(str(tmp_path / "m")), test, name="model_logistic")
+    again = models.score(PipelineModel.load(str(tmp_path / "m")), test)
     a = {r.answer_id: r.score for r in models.score(fitted, test).collect()}
     b = {r.answer_id: r.score for r in again.collect()}
     assert a == b

@@ -1,19 +1,22 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from edumetry.operators import practice, tutoring
+from edumetry.operators import models, practice, tutoring
+from edumetry.plans import experiments, sessions
+from edumetry.plans.model_jobs import official_modeling_rows
 from edumetry.sources.scans import scan_interactions, scan_questions
 from edumetry.sources.tables import load
-from edumetry.streaming import grading, mastery
+from edumetry.streaming import grading, mastery, scoring
 
 from conftest import assert_frames_match
 
 
-def _land(df, folder, name, parts, start=0, stop=None):
+def _land(df, folder, name, parts, start=0, stop=None, key="seq"):
     """Write rows of ``df`` as separate arrival files, in a scrambled order."""
     os.makedirs(folder, exist_ok=True)
-    bucketed = df.withColumn("_part", F.pmod(F.xxhash64(F.col("seq"), F.lit(7)), F.lit(parts)))
+    bucketed = df.withColumn("_part", F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(parts)))
     for i in list(range(parts))[start:stop]:
         bucketed.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/_tmp{i}")
         for f in os.listdir(f"{folder}/_tmp{i}"):
@@ -47,3 +50,30 @@ def test_grading_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
     logged = spark.read.parquet(f"{out}/practice_log")
     assert logged.count() == tutoring.log_submissions(subs, scan_questions(bank)).count()
     assert logged.select("seq").distinct().count() == logged.count()
+
+
+@pytest.mark.parametrize("name", ["model_decision_tree", "model_linear_svm"])
+def test_scoring_stream_equals_batch_across_restart(spark, small_dir, tmp_path, name):
+    table = official_modeling_rows(spark, small_dir)
+    fitted = models.fit_model(spark, name, table.filter("split = 'train'"))
+    model, knowledge, landing, out = (str(tmp_path / part) for part in ("model", "knowledge", "landing", "out"))
+    fitted.pipeline.write().save(model)
+    scoring.save_knowledge(*[load(spark, small_dir, t) for t in ("responses", "question_meta", "student_meta")], knowledge)
+    answers, glob = load(spark, small_dir, "test_responses"), f"{landing}/answers-*.parquet"
+    # Made-up newcomers: a student and questions that training has never seen.
+    answers = answers.unionByName(spark.createDataFrame([(-1, -1, -1, 1), (-2, -1, -2, 0)], answers.schema))
+    _land(answers, landing, "answers", 4, 0, 2, key="answer_id")
+    early = scoring.run_scoring(spark, glob, model, knowledge, out, max_files_per_trigger=1).count()
+    _land(answers, landing, "answers", 4, 2, 4, key="answer_id")
+    scored = scoring.run_scoring(spark, glob, model, knowledge, out, max_files_per_trigger=1)
+    assert 0 < early < scored.count() == answers.count()
+    known = scored.filter("answer_id >= 0").toPandas()
+    assert_frames_match(known, models.score(fitted, table.filter("split = 'test'")).toPandas(), keys=["answer_id"])
+    assert set(known.has_probability) == {name != "model_linear_svm"}
+
+
+def test_jobs_score_with_a_saved_model(spark, small_dir, tmp_path):
+    streamed = sessions.stream_scoring(spark, small_dir, output_dir=str(tmp_path)).toPandas()
+    batch = experiments.batch_predict_job(spark, small_dir, model_path=str(tmp_path / "model")).toPandas()
+    assert_frames_match(streamed, batch, keys=["answer_id"])
+    assert len(streamed) == load(spark, small_dir, "test_responses").count()
