@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumetry.operators import answers, assessment, cohorts, subjects
-from edumetry.session import run_folder
+from edumetry.operators import answers, assessment, cohorts, ratings, subjects
+from edumetry.session import checkpoint_root, run_folder
 from edumetry.sources import scans
 from edumetry.sources.scans import scan_responses as _scan_responses
 from edumetry.sources.scans import scan_subject_meta as _scan_subject_meta
@@ -176,3 +176,9 @@ def class_quiz_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def misconception_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return answers.misconception_links(_responses(spark, source_dir))
+
+
+def ability_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate all students and questions of the answer log together."""
+    checkpoint_root(spark)
+    return ratings.ability_difficulty(_responses(spark, source_dir))
