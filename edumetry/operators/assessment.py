@@ -8,10 +8,11 @@ no more than any other key; per-question rankings run on the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio
+from edumetry.functions.quantiles import exact_quantiles
 
 STUDENT_BIN_EDGES = (0, 10, 25, 50, 100, 200, 500, 1000)
 STUDENT_BIN_LABELS = ("1-10", "11-25", "26-50", "51-100", "101-200", "201-500", "501-1000", "1000+")
@@ -158,27 +159,31 @@ def _summary_inputs(responses: DataFrame | None, student_totals: DataFrame | Non
     return students.unionByName(questions).withColumn("accuracy", ratio(F.col("correct"), F.col("attempts")))
 
 
-def _summary_row(stacked: DataFrame, quantile_fn) -> DataFrame:
+def _summarised() -> dict[str, Column]:
+    """What the quartiles are taken of, over the stacked totals."""
+    is_s, is_q = F.col("kind") == "s", F.col("kind") == "q"
+    return {"student_attempt": F.when(is_s, F.col("attempts").cast("double")), "question_attempt": F.when(is_q, F.col("attempts").cast("double")),
+            "question_accuracy": F.when(is_q, F.col("accuracy"))}
+
+
+def _summary_row(stacked: DataFrame, quartiles: dict[str, Column]) -> DataFrame:
     is_s = F.col("kind") == "s"
     is_q = F.col("kind") == "q"
-    s_att = quantile_fn(F.when(is_s, F.col("attempts").cast("double")))
-    q_att = quantile_fn(F.when(is_q, F.col("attempts").cast("double")))
-    q_acc = quantile_fn(F.when(is_q, F.col("accuracy")))
     n_q = F.count_if(is_q)
     row = stacked.agg(
         F.sum(F.when(is_s, F.col("attempts"))).cast("bigint").alias("n_rows"),
         F.count_if(is_s).cast("bigint").alias("n_students"),
         n_q.cast("bigint").alias("n_questions"),
         F.sum(F.when(is_s, F.col("correct"))).cast("bigint").alias("n_correct"),
-        s_att.alias("sa"), q_att.alias("qa"), q_acc.alias("qc"),
+        *[value.alias(name) for name, value in quartiles.items()],
         ratio(F.count_if(is_q & (F.col("accuracy") < F.lit(0.30))), n_q).alias("questions_below_30_accuracy_share"),
         ratio(F.count_if(is_q & (F.col("accuracy") > F.lit(0.70))), n_q).alias("questions_above_70_accuracy_share"),
     )
     names = ("q1", "median", "q3")
     cols = [F.col("n_rows"), F.col("n_students"), F.col("n_questions"), F.col("n_correct"),
             ratio(F.col("n_correct"), F.col("n_rows")).alias("overall_accuracy")]
-    for src, prefix in (("sa", "student_attempt"), ("qa", "question_attempt"), ("qc", "question_accuracy")):
-        cols += [F.col(src)[i].cast("double").alias(f"{prefix}_{n}") for i, n in enumerate(names)]
+    for prefix in quartiles:
+        cols += [F.col(prefix)[i].cast("double").alias(f"{prefix}_{n}") for i, n in enumerate(names)]
     cols += [F.col("questions_below_30_accuracy_share"), F.col("questions_above_70_accuracy_share")]
     return row.select(*cols)
 
@@ -190,7 +195,8 @@ def dataset_summary(responses: DataFrame | None, student_totals: DataFrame | Non
     Per-student and per-question totals may be passed in when already computed.
     """
     stacked = _summary_inputs(responses, student_totals, question_totals)
-    return _summary_row(stacked, lambda c: F.percentile(c, list(QUARTILES)))
+    found = {r["feature"]: r["quantiles"] or [None] * 3 for r in exact_quantiles(stacked, _summarised(), QUARTILES).collect()}
+    return _summary_row(stacked, {name: F.array(*[F.lit(q).cast("double") for q in found[name]]) for name in _summarised()})
 
 
 def dataset_summary_approx(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -200,7 +206,8 @@ def dataset_summary_approx(responses: DataFrame, accuracy: int = 10000) -> DataF
     distinct value, with rank error at most ``1 / accuracy`` of the count
     (0.01% by default, well inside a 1% bound). Counts and shares stay exact.
     """
-    return _summary_row(_summary_inputs(responses), lambda c: F.percentile_approx(c, list(QUARTILES), accuracy))
+    quartiles = {name: F.percentile_approx(value, list(QUARTILES), accuracy) for name, value in _summarised().items()}
+    return _summary_row(_summary_inputs(responses), quartiles)
 
 
 def hardest_questions(responses: DataFrame, min_attempts: int = 100, k: int = 10) -> DataFrame:
@@ -331,8 +338,8 @@ def question_discrimination(responses: DataFrame, band: float = 0.27, min_attemp
     join meets one row per student.
     """
     students = student_stats(responses, ordered=False)
-    cut = students.agg(F.percentile("accuracy", [band, 1.0 - band]).alias("q"))
-    low, high = cut.select(F.col("q")[0]).scalar(), cut.select(F.col("q")[1]).scalar()
+    cut = exact_quantiles(students, {"accuracy": F.col("accuracy")}, [band, 1.0 - band]).first()["quantiles"]
+    low, high = map(F.lit, cut or [None, None])
     bands = students.select(
         "user_id",
         F.when(F.col("accuracy") <= low, F.lit("lower")).when(F.col("accuracy") >= high, F.lit("upper")).alias("band"),

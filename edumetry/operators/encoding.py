@@ -15,6 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edumetry.functions.quantiles import exact_quantiles
 from edumetry.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 INFREQUENT = "infrequent"
@@ -30,8 +31,8 @@ def _long_levels(df: DataFrame, features) -> DataFrame:
 
 def median_table(train: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     """(feature, median): the exact median of each feature's non-null training values (mean of the middle two)."""
-    row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in features])
-    return row.unpivot([], list(features), "feature", "median").select("feature", F.col("median").cast("double"))
+    found = exact_quantiles(train, {c: F.col(c) for c in features}, [0.5])
+    return found.select("feature", F.col("quantiles")[0].alias("median"))
 
 
 def scaling_table(train: DataFrame, medians: dict[str, float], features=NUMERIC_FEATURES) -> DataFrame:

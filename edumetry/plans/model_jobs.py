@@ -40,7 +40,8 @@ def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
-    train, _ = _split(official_modeling_rows(spark, source_dir, sample_size=None, checkpoint=False))
+    """Mean and deviation of each numeric feature; the rows are stored, as medians come first."""
+    train, _ = _split(official_modeling_rows(spark, source_dir, sample_size=None))
     medians = {r["feature"]: r["median"] for r in encoding.median_table(train).collect()}
     return encoding.scaling_table(train, medians)
 
