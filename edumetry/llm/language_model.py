@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumetry.llm.slices import pack, pack_sorted, slice_bounds, unpack, unpack_sorted
+from edumetry.llm.slices import pack, pack_sorted, slice_runs, unpack, unpack_sorted
 from edumetry.llm.storage import saved
 from edumetry.llm.words import HASHES, mixed, parts, texts_of
 
@@ -98,8 +98,8 @@ def _ask(slices: int):
             for block, *content in zip(*[c for c in batch.columns], strict=True):
                 own = _Block(*[c.as_py() for c in content])
                 for order in (0, 1):
-                    keys, counts, cuts = own.keys[order], own.learned(order), slice_bounds(own.keys[order], slices)
-                    rows = [(block.as_py(), order, k, pack_sorted(keys[a:b]), pack(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                    keys, counts = own.keys[order], own.learned(order)
+                    rows = [(block.as_py(), order, k, pack_sorted(keys[a:b]), pack(counts[a:b])) for k, a, b in slice_runs(keys, slices)]
                     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["block", "order", "slice", "keys", "counts"])
 
@@ -112,7 +112,7 @@ def _add_up(asked: pa.Table) -> pa.Table:
     found, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([unpack(x, np.uint32) for x in asked["counts"].to_pylist()])
     totals = np.bincount(which, weights=counts, minlength=len(found)).astype(np.int64)
-    answers = np.split(np.minimum(totals, 0xFFFFFFFF).astype(np.uint32)[which], np.cumsum([len(k) for k in keys])[:-1])
+    answers = np.split(totals[which], np.cumsum([len(k) for k in keys])[:-1])
     distinct = [int((totals > 0).sum())] + [0] * (len(keys) - 1)
     return pa.table({"block": asked["block"], "order": asked["order"], "slice": asked["slice"], "counts": pa.array(map(pack, answers), pa.binary()), "known": pa.array(distinct, pa.int64())})
 
@@ -121,8 +121,8 @@ def _counts(own: _Block, answers) -> list[np.ndarray]:
     """Corpus counts of each token's word and pair."""
     found = [[], []]
     for answer in sorted(answers, key=lambda a: (a["order"], a["slice"])):
-        found[answer["order"]].append(unpack(answer["counts"], np.uint32))
-    return [np.concatenate(found[order]).astype(np.int64)[own.of_token[order]] for order in (0, 1)]
+        found[answer["order"]].append(unpack(answer["counts"], np.int64))
+    return [np.concatenate(found[order])[own.of_token[order]] for order in (0, 1)]
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,7 @@ def _count_tokens(tokens: int, documents: int):
                 place[others <= 0] = 2 * RANGE + 1
                 use = own.learns & ((context > 0) | (others <= 0))
                 places, counts = np.unique((_bucket(context) * (2 * RANGE + 2) + place)[use], return_counts=True)
-                values = (ids.as_py(), own.lengths, known.as_py(), pack(word.astype(np.uint32)), pack(pair.astype(np.uint32)), places, counts)
+                values = (ids.as_py(), own.lengths, known.as_py(), pack(word), pack(pair), places, counts)
                 kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=["ids", "lengths", "known", "words", "pairs", "places", "held_out"])
 
@@ -191,7 +191,7 @@ def _score(model: Interpolation):
             for ids, lengths, words, pairs in zip(*batch.columns, strict=True):
                 lengths = np.array(lengths.as_py(), np.int64)
                 document, first = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
-                word, pair = (unpack(counts.as_py(), np.uint32).astype(np.int64) for counts in (words, pairs))
+                word, pair = (unpack(counts.as_py(), np.int64) for counts in (words, pairs))
                 context = _before(word, first, model.documents)
                 simple = np.where(word > 0, (1 - model.unseen) * word / max(1, model.tokens), model.unseen)
                 weight = np.where(context > 0, model.weights[_bucket(context)], 0)

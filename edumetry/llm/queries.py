@@ -103,7 +103,7 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of each document under a model learned from six sevenths of them."""
     held_out = remainder(7) == 2
     scores = score_texts(documents(spark, source_dir), ~held_out)
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edumetry.llm.slices import pack, pack_sorted, slice_bounds, unpack, unpack_sorted
+from edumetry.llm.slices import pack, pack_sorted, slice_runs, unpack, unpack_sorted
 from edumetry.llm.storage import saved
 from edumetry.llm.words import HASHES, texts_of, windows
 
@@ -136,8 +136,7 @@ def _ask(length: int, slices: int, sketch):
                 document = np.searchsorted(own.ends, starts[first], side="right")
                 places = starts[first] - np.concatenate(([0], own.ends))[document]
                 known = np.array([-1 if i is None else i for i in ids.as_py()], np.int64)[document]
-                cuts = slice_bounds(keys, slices)
-                rows = [(k, block.as_py(), pack_sorted(keys[a:b]), pack(known[a:b]), pack(places[a:b].astype(np.uint32))) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                rows = [(k, block.as_py(), pack_sorted(keys[a:b]), pack(known[a:b]), pack(places[a:b].astype(np.uint32))) for k, a, b in slice_runs(keys, slices)]
                 columns = zip(*rows, strict=True) if rows else ((),) * 5
                 kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["slice", "block", "keys", "ids", "places"])
@@ -168,9 +167,9 @@ def _remove(length: int, slices: int, sketch, spacing: bool):
                 own = _Block(texts, length)
                 starts, hashes = own.repeated(sketch.value)
                 keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-                later, cuts = np.zeros(len(keys), bool), slice_bounds(keys, slices)
+                later, cuts = np.zeros(len(keys), bool), {k: (a, b) for k, a, b in slice_runs(keys, slices)}
                 for answer in answers.as_py() or []:
-                    a, b = cuts[answer["slice"]], cuts[answer["slice"] + 1]
+                    a, b = cuts[answer["slice"]]
                     later[a:b] = np.unpackbits(np.frombuffer(answer["later"], np.uint8), count=b - a)
                 again = later[which] | (first[which] != np.arange(len(which)))
                 change = np.zeros(own.ends[-1] + length + 1, np.int32)

@@ -32,7 +32,11 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def slice_bounds(sorted_keys: np.ndarray, slices: int) -> np.ndarray:
-    """Where each of ``slices`` equal ranges of the hash space starts in sorted 64-bit keys, and the end."""
-    edges = np.array([(k << 64) // slices for k in range(1, slices)], np.uint64)
-    return np.concatenate(([0], np.searchsorted(sorted_keys, edges), [len(sorted_keys)]))
+def slice_runs(sorted_keys: np.ndarray, slices: int) -> list[tuple[int, int, int]]:
+    """The slices of the hash space that hold any of the sorted 64-bit keys: number, start and end.
+
+    Work and length grow with the keys, not with the number of slices.
+    """
+    numbers = ((sorted_keys >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate(([True], numbers[1:] != numbers[:-1])))[: len(numbers)]
+    return list(zip(numbers[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(numbers)], strict=False))

@@ -7,6 +7,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +16,13 @@ from edumetry.llm import quality
 from edumetry.llm.byte_pairs import byte_pairs
 from edumetry.llm.exact_duplicates import exact_duplicates
 from edumetry.llm.language import identify_languages, language_profiles
-from edumetry.llm.language_model import score_texts
+from edumetry.llm.language_model import _add_up, score_texts
 from edumetry.llm.near_duplicates import near_duplicates, shingles
 from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import best_fit, dominant_sets, pack_pieces
 from edumetry.llm.quality import BAD, GOOD, distinct_share, score_quality, votes
 from edumetry.llm.repeated_passages import remove_repeated_passages
+from edumetry.llm.slices import pack, pack_sorted, slice_runs, unpack
 from edumetry.llm.storage import saved
 from edumetry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from edumetry.llm.tokens import byte_level_encoder, word_encoder
@@ -110,6 +112,21 @@ def test_language_model(docs, texts):
         assert r.score < 0
 
 
+def test_counts_beyond_32_bits():
+    """Made-up counts of three blocks: sums stay exact where one number exceeds four thousand million."""
+    keys, most = np.array([5, 9 << 40], np.uint64), np.array([0xFFFFFFFF, 1], np.uint32)
+    asked = pa.table({"block": [0, 1, 2], "order": pa.array([0] * 3, pa.int32()), "slice": pa.array([0] * 3, pa.int32()), "keys": [pack_sorted(keys)] * 3, "counts": [pack(most)] * 3})
+    assert [unpack(x, np.int64).tolist() for x in _add_up(asked)["counts"].to_pylist()] == [[3 * 0xFFFFFFFF, 3]] * 3
+
+
+def test_slices_cover_all_keys():
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))
+    for slices in (1, 7, 100_000):
+        runs = slice_runs(keys, slices)
+        assert [a for _, a, _ in runs] + [500] == [0] + [b for _, _, b in runs] and len({k for k, _, _ in runs}) == len(runs) and runs[-1][0] < slices
+    assert slice_runs(keys[:0], 5) == []
+
+
 def test_encoders_agree_with_the_library():
     from tokenizers import Tokenizer
 
@@ -234,6 +251,17 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     assert corpus_pipeline.packed(spark, docs, "").count() >= docs.count()
 
 
+def test_pipeline_ignores_clashing_columns(spark, docs):
+    """Extra columns under the names that stages use inside come through unchanged."""
+    clashing = ["left", "lang_pred", "_document_row", "kept", "n_words", "score", "keep_id"]
+    docs = saved(docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in clashing}), "test-clashing")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, saved(stage(spark, docs, ""), "test-stage")
+        assert docs.columns == columns and docs.count() > 0, name
+        assert docs.where(" OR ".join(f"`{c}` <> concat('{c}', doc_id)" for c in clashing)).count() == 0, name
+    assert corpus_pipeline.packed(spark, docs, "").count() >= docs.count()
+
+
 def test_pipeline_keeps_documents_with_shared_or_missing_ids(spark):
     """Made-up prose: every text differs, so every row stays."""
     random.seed(8)
