@@ -26,24 +26,30 @@ ROW = "_document_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``ROW``, so that rows without an id, or with a shared one, count one by one.
+    """All columns of ``docs`` as ``doc``, beside ``ROW``, so that rows without an id, or with a shared one, count one by one.
 
     The id itself is the number if every row has its own. Otherwise a sorted copy is
-    stored, so that the numbers stay as they are.
+    stored, so that the numbers stay as they are. Whatever the columns are called, they
+    meet no name that a stage uses.
     """
+    whole = F.struct("*").alias("doc")
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn(ROW, F.col("doc_id"))
-    ordered = docs.orderBy("doc_id", F.monotonically_increasing_id())
-    return saved(ordered.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+        return docs.select(F.col("doc_id").alias(ROW), whole)
+    ordered = docs.select(whole).orderBy("doc.doc_id", F.monotonically_increasing_id())
+    return saved(ordered.select(F.monotonically_increasing_id().alias(ROW), "doc"), "numbered-documents")
+
+
+def _content(docs: DataFrame) -> DataFrame:
+    return docs.select(ROW, "doc.text")
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number is in ``kept``, without the number."""
-    return docs.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+    """The documents whose number is in ``kept``, as they came."""
+    return docs.join(kept.select(ROW), ROW, "left_semi").select("doc.*")
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops texts without letters and texts unlike every language of the corpus.
+    """Drops texts without letters, null ones included, and texts unlike every language of the corpus.
 
     The language found replaces a missing ``lang``. If no document has a ``lang``, there
     is nothing to compare with, and every text with a letter stays as it is.
@@ -51,30 +57,32 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -
     profiles = language_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    columns, docs = docs.columns, _numbered(docs)
-    found = identify_languages(docs, profiles, id_col=ROW)
+    docs = _numbered(docs)
+    found = identify_languages(_content(docs), profiles, id_col=ROW)
     found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(ROW, "lang_pred")
-    return docs.join(found, ROW).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
+    lang = F.coalesce("doc.lang", "lang_pred")
+    return docs.join(found, ROW).select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the longest document of each group that differs in white space only."""
+    """Keeps the longest document of each group that differs in white space only; null texts count as empty."""
     docs = _numbered(docs)
-    return _only(docs, exact_duplicates(docs, id_col=ROW).where("kept"))
+    return _only(docs, exact_duplicates(_content(docs), id_col=ROW).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group linked by 80 % of their five-word shingles."""
+    """Keeps one document of each group linked by 80 % of their five-word shingles; texts without words all stay."""
     docs = _numbered(docs)
-    return _only(docs, near_duplicates(docs, id_col=ROW).where("kept"))
+    return _only(docs, near_duplicates(_content(docs), id_col=ROW).where("kept"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cuts passages of 50 words that an earlier document has; texts left without a word go."""
-    columns, docs = docs.columns, _numbered(docs)
-    left = remove_repeated_passages(docs, id_col=ROW, length=50).where("n_words > n_removed").select(ROW, F.col("text").alias("left"))
-    kept = docs.drop("text").join(left, ROW).withColumn("text", F.col("left"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    """Cuts passages of 50 words that an earlier document has; texts left without a word go, null ones included."""
+    docs = _numbered(docs)
+    left = remove_repeated_passages(_content(docs), id_col=ROW, length=50).where("n_words > n_removed").select(ROW, F.col("text").alias("left"))
+    others = docs.select(ROW, F.col("doc").withField("text", F.lit(None).cast("string")).alias("doc"))
+    text, length = F.col("left"), F.length("left").cast("long")
+    return others.join(left, ROW).select(F.col("doc").withField("text", text).withField("n_chars", length).alias("doc")).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
