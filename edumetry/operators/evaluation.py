@@ -21,18 +21,19 @@ _AUC_BUCKETS = 1 << 16
 
 
 def scores_from_columns(rows: DataFrame, models: dict[str, str], label: str = "is_correct", threshold: float = 0.5) -> DataFrame:
-    """Stand-in scores: each named column is a model whose score and probability are the column value."""
-    parts = []
-    for name, col in models.items():
-        parts.append(rows.select(
+    """Stand-in scores: each named column is a model whose score and probability are the column value.
+
+    Every row is read once and gives one score for each model.
+    """
+    scores = [
+        F.struct(
             F.lit(name).alias("model"), F.col(label).cast("int").alias("label"),
             (F.col(col) > F.lit(threshold)).cast("int").alias("prediction"),
             F.col(col).cast("double").alias("score"), F.col(col).cast("double").alias("probability"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+        for name, col in models.items()
+    ]
+    return rows.select(F.inline(F.array(*scores)))
 
 
 def _confusion(scores: DataFrame) -> DataFrame:
@@ -64,10 +65,11 @@ def classification_metrics(scores: DataFrame) -> DataFrame:
     ).orderBy("model")
 
 
-def roc_auc(scores: DataFrame) -> DataFrame:
-    """Per model: exact area under the ROC curve, ties counting one half; null when one label is absent."""
+def _ranked(scores: DataFrame) -> DataFrame:
+    """(model, roc_auc, accuracy), both from the same counts per score."""
     per_score = scores.groupBy("model", "score").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"),
+        F.count_if((F.col("label") == 1) == (F.col("prediction") == 1)).alias("hits"),
     )
     bucket = F.floor((F.atan(F.col("score")) / F.lit(math.pi) + F.lit(0.5)) * F.lit(float(_AUC_BUCKETS))).cast("int")
     per_score = per_score.withColumn("_b", bucket)
@@ -80,12 +82,18 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     lower = F.col("_off") + F.col("_in")
     agg = ranked.groupBy("model").agg(
         F.sum(F.col("pos").cast("double") * (lower.cast("double") + F.lit(0.5) * F.col("neg"))).alias("_u"),
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"),
+        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.sum("hits").alias("_h"),
     )
     return agg.select(
         "model",
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n"))).alias("roc_auc"),
-    ).orderBy("model")
+        ratio(F.col("_h"), F.col("_p") + F.col("_n")).alias("accuracy"),
+    )
+
+
+def roc_auc(scores: DataFrame) -> DataFrame:
+    """Per model: exact area under the ROC curve, ties counting one half; null when one label is absent."""
+    return _ranked(scores).select("model", "roc_auc").orderBy("model")
 
 
 def probability_metrics(scores: DataFrame) -> DataFrame:
@@ -123,9 +131,8 @@ def class_report(scores: DataFrame) -> DataFrame:
 
 def model_leaderboard(scores: DataFrame) -> DataFrame:
     """Models ranked by ROC-AUC, then accuracy (both descending), then name; the first is marked best."""
-    board = roc_auc(scores).join(classification_metrics(scores).select("model", "accuracy"), "model", "inner")
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), F.desc("accuracy"), F.asc("model")))
-    return board.withColumn("rank", rank.cast("int")).withColumn("is_best", F.col("rank") == 1).select(
+    return _ranked(scores).withColumn("rank", rank.cast("int")).withColumn("is_best", F.col("rank") == 1).select(
         "model", "roc_auc", "accuracy", "rank", "is_best").orderBy("rank")
 
 

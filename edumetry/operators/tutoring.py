@@ -122,11 +122,13 @@ def diagnose_misconceptions(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", *[c.alias(n) for n, c in cols.items()])
 
 
-POLICY_REVEAL = "Reveal allowed: partial working may be shown."
-POLICY_WITHHOLD = "Do not reveal the final answer; guide with a question instead."
+POLICY_REVEAL = "You may now show part of the working."
+POLICY_WITHHOLD = "Ask something that moves them on, and keep the result to yourself."
+#: Filled with the skill, question, student's and right answer, misconception and its explanation, hint level and policy.
 PROMPT_TEMPLATE = (
-    "You are a patient maths tutor.\nQuestion: %s\nSkill: %s\nCorrect answer: %s\nStudent answer: %s\n"
-    "Likely misconception: %s\nExplanation: %s\nHint level: %d\nPolicy: %s"
+    "A learner practising %s went wrong on this task:\n\n%s\n\n"
+    "They wrote [%s] where [%s] is right. This looks like %s. %s "
+    "Write hint number %d for them, in two or three friendly sentences. %s"
 )
 
 
@@ -141,8 +143,8 @@ def hint_requests(submissions: DataFrame, questions: DataFrame) -> DataFrame:
     reveal = F.col("hint_level") >= F.lit(REVEAL_FROM_LEVEL)
     prompt = F.format_string(
         PROMPT_TEMPLATE,
-        F.col("question_text"), F.col("skill_id"), F.coalesce(F.col("correct_answer"), F.lit("")),
-        F.coalesce(F.col("student_answer"), F.lit("")), F.col("misconception_label"), F.col("explanation"),
+        F.col("skill_id"), F.col("question_text"), F.coalesce(F.col("student_answer"), F.lit("")),
+        F.coalesce(F.col("correct_answer"), F.lit("")), F.col("misconception_label"), F.col("explanation"),
         F.col("hint_level"), _policy(reveal),
     )
     return g.select(
@@ -266,8 +268,8 @@ FROM graded
 HINT_REQUESTS_SQL = "WITH " + _grading_sql() + f"""
 SELECT seq, student_id, question_id, hint_level, {_LABEL_SQL} AS misconception_label,
        hint_level >= {REVEAL_FROM_LEVEL} AS reveal_allowed,
-       printf('{PROMPT_TEMPLATE.replace(chr(10), "' || chr(10) || '")}', question_text, skill_id, coalesce(answer, ''),
-              coalesce(student_answer, ''), {_LABEL_SQL}, {_EXPL_SQL}, hint_level,
+       printf('{PROMPT_TEMPLATE.replace(chr(10), "' || chr(10) || '")}', skill_id, question_text, coalesce(student_answer, ''),
+              coalesce(answer, ''), {_LABEL_SQL}, {_EXPL_SQL}, hint_level,
               CASE WHEN hint_level >= {REVEAL_FROM_LEVEL} THEN '{POLICY_REVEAL}' ELSE '{POLICY_WITHHOLD}' END) AS prompt
 FROM graded WHERE NOT correct
 """
