@@ -34,8 +34,8 @@ def running_before(df: DataFrame, keys: Sequence[str], blocks: Sequence[str], or
                    values: dict[str, Column], prefix: str) -> DataFrame:
     """Add ``{prefix}_n`` and ``{prefix}_{name}``: row count and sums of earlier rows with the same keys.
 
-    "Earlier" is the order (blocks..., order...). Each block level adds one
-    aggregate, one window over aggregated rows and one join back.
+    "Earlier" is the order (blocks..., order...). The rows are aggregated once and
+    joined once; the levels meet on the aggregated table.
     """
     keys, blocks = list(keys), list(blocks)
     work = df.withColumns({f"__v_{name}": v.cast("bigint") for name, v in values.items()})
@@ -45,29 +45,24 @@ def running_before(df: DataFrame, keys: Sequence[str], blocks: Sequence[str], or
     work = work.withColumns({"__in_n": F.coalesce(F.count(F.lit(1)).over(inside), F.lit(0))} | {
         f"__in_{v}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in vnames
     })
-    offset_cols = ["__in_n"] + [f"__in_{v}" for v in vnames]
     finest = work.groupBy(*keys, *blocks).agg(
         F.count(F.lit(1)).alias("__t_n"), *[F.sum(v).alias(f"__t_{v}") for v in vnames]
     )
-    # For each level, the totals of earlier blocks inside the enclosing block.
+    # For each level, the totals of earlier blocks inside the enclosing block, gathered on the aggregated table.
+    offsets = finest.select(*keys, *blocks)
+    sums = ["n", *vnames]
     for level in range(len(blocks)):
         outer, this = blocks[:level], blocks[level]
-        per = finest.groupBy(*keys, *blocks[: level + 1]).agg(
-            F.sum("__t_n").alias("__b_n"), *[F.sum(f"__t_{v}").alias(f"__b_{v}") for v in vnames]
-        )
+        per = finest.groupBy(*keys, *blocks[: level + 1]).agg(*[F.sum(f"__t_{x}").alias(f"__b_{x}") for x in sums])
         w = Window.partitionBy(*keys, *outer).orderBy(this).rowsBetween(*BEFORE)
-        per = per.select(
-            *keys, *blocks[: level + 1],
-            F.coalesce(F.sum("__b_n").over(w), F.lit(0)).alias(f"__o{level}_n"),
-            *[F.coalesce(F.sum(f"__b_{v}").over(w), F.lit(0)).alias(f"__o{level}_{v}") for v in vnames],
-        )
-        work = work.join(per, keys + blocks[: level + 1], "left")
-        offset_cols += [f"__o{level}_n"] + [f"__o{level}_{v}" for v in vnames]
-    total_n = sum((F.coalesce(F.col(c), F.lit(0)) for c in offset_cols if c.endswith("_n")), F.lit(0))
-    out = work.withColumn(f"{prefix}_n", total_n.cast("bigint"))
-    for name, v in zip(values, vnames):
-        parts = [c for c in offset_cols if c.endswith(f"_{v}")]
-        out = out.withColumn(f"{prefix}_{name}", sum((F.coalesce(F.col(c), F.lit(0)) for c in parts), F.lit(0)).cast("bigint"))
+        per = per.select(*keys, *blocks[: level + 1], *[F.coalesce(F.sum(f"__b_{x}").over(w), F.lit(0)).alias(f"__o{level}_{x}") for x in sums])
+        offsets = offsets.join(per, keys + blocks[: level + 1])
+    earlier = [sum((F.col(f"__o{level}_{x}") for level in range(len(blocks))), F.lit(0)).alias(f"__o_{x}") for x in sums]
+    work = work.join(offsets.select(*keys, *blocks, *earlier), keys + blocks, "left")
+    out = work.withColumns({
+        f"{prefix}_{name}": (F.col(f"__in_{x}") + F.coalesce(F.col(f"__o_{x}"), F.lit(0))).cast("bigint")
+        for name, x in zip(["n", *values], sums)
+    })
     drop = [c for c in out.columns if c.startswith("__")]
     return out.drop(*drop)
 

@@ -116,6 +116,21 @@ def grade_submissions(submissions: DataFrame, questions: DataFrame) -> DataFrame
     )
 
 
+def regrade(log: DataFrame, questions: DataFrame) -> DataFrame:
+    """The practice log graded by the bank as it is now: all rows and columns, with ``changed`` where the grade differs.
+
+    An attempt keeps its grade if its question is not in the bank or has no answer there,
+    or if the student's answer is missing or blank.
+    """
+    bank = questions.select("question_id", F.col("answer").alias("_key"), F.col("answer_type").alias("_type"))
+    grade = grade_columns(F.col("student_answer"), F.col("_key"), F.col("_type"))["correct"].cast("int")
+    gradable = F.col("_key").isNotNull() & (strip_space(F.col("student_answer")) != "")
+    now = F.when(gradable, grade).otherwise(F.col("correct")).cast(log.schema["correct"].dataType)
+    joined = log.join(bank, "question_id", "left").withColumn("_now", now)
+    columns = [F.col("_now").alias(c) if c == "correct" else F.col(c) for c in log.columns]
+    return joined.select(*columns, (~F.col("_now").eqNullSafe(F.col("correct"))).alias("changed"))
+
+
 def diagnose_misconceptions(questions: DataFrame) -> DataFrame:
     """The likely misconception behind a wrong answer to each bank question."""
     cols = misconception_columns(F.col("question_text"), F.col("skill_id"))
@@ -274,6 +289,14 @@ SELECT seq, student_id, question_id, hint_level, {_LABEL_SQL} AS misconception_l
 FROM graded WHERE NOT correct
 """
 
+#: The logged attempts as if they were submitted today, with their old grade.
+REGRADED_SQL = "WITH " + _grading_sql().replace("FROM submissions", "FROM (SELECT *, 1 AS hint_level FROM interactions)") + f""",
+regraded AS (
+  SELECT i.* REPLACE (CASE WHEN g.answer IS NOT NULL AND {duck_strip('i.student_answer')} <> '' THEN CAST(g.correct AS INTEGER) ELSE i.correct END AS correct),
+         i.correct AS correct_before
+  FROM interactions i LEFT JOIN (SELECT DISTINCT seq, answer, correct FROM graded) g USING (seq)
+)"""
+
 LOG_SUBMISSIONS_SQL = "WITH " + _grading_sql() + f"""
 SELECT student_id, question_id, skill_id, student_answer, CAST(correct AS INTEGER) AS correct,
        CAST(hint_level - 1 AS INTEGER) AS hint_used, ts AS "timestamp", seq

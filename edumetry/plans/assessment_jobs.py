@@ -182,3 +182,11 @@ def ability_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate all students and questions of the answer log together."""
     checkpoint_root(spark)
     return ratings.ability_difficulty(_responses(spark, source_dir))
+
+
+def confident_mistakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answers.confident_mistakes(_responses(spark, source_dir), load(spark, source_dir, "answer_meta"))
+
+
+def question_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answers.question_bias(_responses(spark, source_dir), load(spark, source_dir, "student_meta"))

@@ -145,6 +145,27 @@ def tutor_batch_session(spark: SparkSession, source_dir: str, output_dir: str |
     return picks.join(subs.select("student_id").distinct(), "student_id", "left_semi")
 
 
+def regrade_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grade the whole practice log by the present question bank, write it, and compare every student's mastery.
+
+    Returns for each student and skill ``attempts``, how many of them ``changed``, and
+    mastery and status before and after. The given log is only read.
+    """
+    out = output_dir or run_folder(spark, "regraded")
+    log = load(spark, source_dir, "interactions")
+    sinks.write_parquet(tutoring.regrade(log, scan_questions(load(spark, source_dir, "questions"))), f"{out}/graded")
+    graded = spark.read.parquet(f"{out}/graded")
+    sinks.write_parquet(graded.drop("changed"), f"{out}/practice_log")
+    keys = ["student_id", "skill_id"]
+    changed = graded.groupBy(*keys).agg(F.count_if("changed").alias("changed"))
+    before, after = (
+        practice.skill_mastery(scan_interactions(rows)).select(*keys, "attempts", F.col("mastery").alias(f"mastery_{when}"), F.col("status").alias(f"status_{when}"))
+        for rows, when in ((log, "before"), (spark.read.parquet(f"{out}/practice_log"), "after"))
+    )
+    return before.join(after.drop("attempts"), keys).join(changed, keys).select(
+        *keys, "attempts", "changed", "mastery_before", "status_before", "mastery_after", "status_after")
+
+
 def _arrivals(source_dir: str, name: str) -> str:
     """Glob of the files of table ``name`` that have landed in ``source_dir``."""
     return table_path(source_dir, name).replace(f"{name}.parquet", f"{name}*.parquet")
@@ -228,6 +249,15 @@ UNION ALL
 SELECT student_id, question_id, skill_id, student_answer, correct, hint_used, "timestamp", seq FROM new_rows
 """
 
+REGRADE_LOG_SQL = tutoring.REGRADED_SQL + f""",
+old AS ({practice.SKILL_MASTERY_SQL}),
+new AS ({practice.SKILL_MASTERY_SQL.replace("FROM interactions", "FROM regraded")}),
+changes AS (SELECT student_id, skill_id, count(*) FILTER (correct IS DISTINCT FROM correct_before)::BIGINT AS changed FROM regraded GROUP BY ALL)
+SELECT student_id, skill_id, old.attempts, changed, old.mastery AS mastery_before, old.status AS status_before,
+       new.mastery AS mastery_after, new.status AS status_after
+FROM old JOIN new USING (student_id, skill_id) JOIN changes USING (student_id, skill_id)
+"""
+
 TUTOR_BATCH_SESSION_SQL = _recommend_next_sql(
     "(SELECT student_id, question_id, skill_id, student_answer, correct, hint_used, \"timestamp\", seq FROM interactions "
     "UNION ALL SELECT student_id, question_id, skill_id, student_answer, correct, hint_used, \"timestamp\", seq FROM new_rows)",

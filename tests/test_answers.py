@@ -9,6 +9,8 @@ CASES = [
     (assessment_jobs.clean_answer_log, answers.CLEAN_ANSWER_LOG_SQL, ["answer_id"]),
     (assessment_jobs.class_quiz_report, answers.CLASS_QUIZ_REPORT_SQL, ["group_id", "quiz_id"]),
     (assessment_jobs.misconception_links, answers.MISCONCEPTION_LINKS_SQL, ["question_a", "option_a", "question_b", "option_b"]),
+    (assessment_jobs.confident_mistakes, answers.CONFIDENT_MISTAKES_SQL, ["question_id"]),
+    (assessment_jobs.question_bias, answers.QUESTION_BIAS_SQL, ["question_id"]),
     (practice_jobs.cohort_mastery, practice.COHORT_MASTERY_SQL, ["skill_id", "week_start"]),
     (assessment_jobs.scan_student_meta, scans.SCAN_STUDENT_META_SQL, ["user_id"]),
     (assessment_jobs.scan_answer_meta, scans.SCAN_ANSWER_META_SQL, None),

@@ -117,3 +117,51 @@ def test_majority_counts_every_training_answer(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sampling, "sample_rows", lambda rows, **_: rows.filter(F.col("is_correct") == rarer))
     predictions = model_jobs.model_majority(spark, small_dir).select("prediction").distinct().collect()
     assert [r.prediction for r in predictions] == [1 - rarer]
+
+
+#: Short training, as these tests look at what experiments do and not at how good the models get.
+QUICK = {
+    "model_logistic": {"maxIter": 5}, "model_linear_svm": {"maxIter": 5}, "model_decision_tree": {"maxDepth": 4},
+    "model_random_forest": {"numTrees": 5, "maxDepth": 4}, "model_gradient_boosting": {"maxIter": 5}, "model_mlp": {"maxIter": 20},
+}
+
+
+def test_official_split_experiment(spark, small_dir, tmp_path):
+    """All models are ranked, the best one is kept, and scoring with it gives the kept predictions."""
+    out = str(tmp_path)
+    rows = {r.model: r for r in experiments.official_split_experiment(spark, small_dir, output_dir=out, model_params=QUICK).collect()}
+    assert set(rows) == set(models.MODEL_NAMES)
+    assert {r.rows for r in rows.values()} == {load(spark, small_dir, "test_responses").count()}
+    assert rows["model_majority"].roc_auc == 0.5 and rows["model_linear_svm"].log_loss is None
+    assert min(rows[name].roc_auc for name in ("model_random_forest", "model_gradient_boosting")) > 0.6
+    best = [r for r in rows.values() if r.is_best]
+    assert len(best) == 1 and best[0].roc_auc == max(r.roc_auc for r in rows.values())
+    kept = {r.answer_id: r for r in spark.read.parquet(f"{out}/predictions").collect()}
+    again = experiments.batch_predict_job(spark, small_dir, model_path=f"{out}/best_model").collect()
+    assert len(again) == len(kept) == best[0].rows
+    assert all(kept[r.answer_id].prediction == r.prediction and abs(kept[r.answer_id].score - r.score) < 1e-9 for r in again)
+
+
+def test_random_split_experiment(spark, small_dir, tmp_path):
+    rows = experiments.random_split_experiment(spark, small_dir, sample_size=2000, output_dir=str(tmp_path), model_params=QUICK).collect()
+    assert {r.model for r in rows} == set(models.MODEL_NAMES) and {r.rows for r in rows} == {500}
+    assert sum(r.is_best for r in rows) == 1
+
+
+def test_unseen_levels_are_all_zero(spark, small_table):
+    """Made-up test levels that no training row has."""
+    train, test = small_table
+    recipe = encoding.fit_recipe(spark, train, "onehot")
+    row = test.limit(1)
+    unseen = row.withColumns({c: F.lit("never seen") for c in encoding.CATEGORICAL_FEATURES})
+    numeric = len(encoding.NUMERIC_FEATURES)
+    known, other = (recipe.model().transform(rows).first()["features"].toArray() for rows in (row, unseen))
+    assert len(known) == len(recipe.feature_names) and known[numeric:].sum() == len(encoding.CATEGORICAL_FEATURES)
+    assert other[numeric:].sum() == 0 and (other[:numeric] == known[:numeric]).all()
+
+
+def test_every_recipe_covers_every_row(spark, small_dir):
+    found = model_jobs.assemble_features(spark, small_dir).groupBy("recipe").agg(
+        F.count("*").alias("n"), F.countDistinct("split").alias("splits")).collect()
+    rows = load(spark, small_dir, "responses").count() + load(spark, small_dir, "test_responses").count()
+    assert {(r.recipe, r.n, r.splits) for r in found} == {(recipe, rows, 2) for recipe in encoding.RECIPES}
