@@ -1,15 +1,14 @@
 """Unseen questions and next-question recommendation for every student, without pairing students with the whole bank.
 
-The bank is ranked once per skill and overall by (difficulty, seq). A student
-who has seen ``m`` questions of a ranking has their easiest unseen one, if
-any, within its first ``m + 1`` ranks, so only those ranks are generated
-(``explode(sequence(...))``) and equi-joined to the ranking; the work is
-linear in the history, not students x bank.
+The bank is ranked once per skill and overall by (difficulty, seq). What a student has
+seen becomes a set of these ranks for each skill, at most as large as the bank. The
+easiest unseen question is then the lowest rank missing from the set, so students and
+questions never meet as rows on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edumetry.operators.practice import skill_mastery
@@ -34,30 +33,33 @@ def ranked_bank(questions: DataFrame) -> DataFrame:
 
 
 def _seen(log: DataFrame, bank: DataFrame) -> DataFrame:
-    """Distinct (student, bank question) attempts, with the bank's skill."""
-    return (
-        log.select("student_id", "question_id").distinct()
-        .join(bank.select("question_id", F.col("skill_id").alias("bank_skill")), "question_id", "inner")
-    )
+    """For each student and bank skill, the ranks of the questions attempted; a row without a skill for attempts outside the bank."""
+    ranks = bank.select("question_id", F.col("skill_id"), "skill_rank", "bank_rank")
+    return log.select("student_id", "question_id").join(ranks, "question_id", "left").groupBy("student_id", "skill_id").agg(
+        F.collect_set("skill_rank").alias("skill_ranks"), F.collect_set("bank_rank").alias("bank_ranks"))
+
+
+def _seen_overall(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("student_id").agg(F.flatten(F.collect_list("bank_ranks")).alias("bank_ranks"))
+
+
+def _unseen(ranks: Column, upto: Column) -> Column:
+    """The ranks from 1 to ``upto`` that are not in ``ranks``."""
+    return F.when(upto > 0, F.array_except(F.sequence(F.lit(1), upto.cast("int")), ranks))
+
+
+def _first_unseen(ranks: Column, size: Column) -> Column:
+    """The lowest rank of ``size`` that is not in ``ranks``, null if there is none; of n ranks seen, it is n + 1 at most."""
+    ranks = F.coalesce(ranks, F.array().cast("array<int>"))
+    return F.array_min(_unseen(ranks, F.least(F.size(ranks) + 1, size)))
 
 
 def unseen_questions(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Every (practising student, bank question) pair the student has never attempted."""
     bank = ranked_bank(questions)
     size = bank.agg(F.count(F.lit(1))).scalar()
-    students = log.select("student_id").distinct()
-    pairs = students.select("student_id", F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("bank_rank"))
-    every = pairs.join(bank.select("bank_rank", "question_id"), "bank_rank", "inner")
-    seen = log.select("student_id", "question_id").distinct()
-    return every.join(seen, ["student_id", "question_id"], "left_anti").select("student_id", "question_id")
-
-
-def _first_unseen(candidates: DataFrame, ranking: DataFrame, rank_col: str, join_cols: list[str],
-                  seen: DataFrame, group_cols: list[str]) -> DataFrame:
-    """For each group, the lowest-ranked candidate question the student has not seen."""
-    joined = candidates.join(ranking, join_cols + [rank_col], "inner")
-    unseen = joined.join(seen.select("student_id", "question_id"), ["student_id", "question_id"], "left_anti")
-    return unseen.groupBy(*group_cols).agg(F.min(rank_col).alias(rank_col))
+    unseen = _seen_overall(_seen(log, bank)).select("student_id", F.explode(_unseen(F.col("bank_ranks"), size)).alias("bank_rank"))
+    return unseen.join(bank.select("bank_rank", "question_id"), "bank_rank").select("student_id", "question_id")
 
 
 def recommend_next(log: DataFrame, questions: DataFrame, roster: DataFrame | None = None,
@@ -86,13 +88,8 @@ def recommend_next(log: DataFrame, questions: DataFrame, roster: DataFrame | Non
 
     # Tier 1: practised skills that exist in the bank, first in list order with an unseen question.
     practised = mastery.select("student_id", "skill_id", "mastery").join(skill_sizes, "skill_id", "inner")
-    seen_per_skill = seen.groupBy("student_id", F.col("bank_skill").alias("skill_id")).agg(F.count(F.lit(1)).alias("m"))
-    reach = practised.join(seen_per_skill, ["student_id", "skill_id"], "left").select(
-        "student_id", "skill_id", "mastery",
-        F.least(F.coalesce(F.col("m"), F.lit(0)) + 1, F.col("skill_size")).alias("reach"),
-    )
-    cand1 = reach.select("student_id", "skill_id", "mastery", F.explode(F.sequence(F.lit(1), F.col("reach").cast("int"))).alias("skill_rank"))
-    best_in_skill = _first_unseen(cand1, by_skill, "skill_rank", ["skill_id"], seen, ["student_id", "skill_id", "mastery"])
+    best_in_skill = practised.join(seen, ["student_id", "skill_id"], "left").withColumn(
+        "skill_rank", _first_unseen(F.col("skill_ranks"), F.col("skill_size"))).filter("skill_rank IS NOT NULL")
     tier1 = best_in_skill.groupBy("student_id").agg(
         F.min(F.struct("mastery", "skill_id", "skill_rank")).alias("pick")
     ).select("student_id", F.col("pick.skill_id").alias("skill_id"), F.col("pick.skill_rank").alias("skill_rank"))
@@ -108,10 +105,8 @@ def recommend_next(log: DataFrame, questions: DataFrame, roster: DataFrame | Non
 
     # Tier 2: easiest unseen question of the whole bank.
     bank_size = bank.agg(F.count(F.lit(1))).scalar()
-    seen_total = students.join(seen.groupBy("student_id").agg(F.count(F.lit(1)).alias("seen")), "student_id", "left")
-    seen_total = seen_total.select("student_id", F.coalesce(F.col("seen"), F.lit(0)).alias("m"))
-    cand2 = seen_total.select("student_id", F.explode(F.sequence(F.lit(1), F.least(F.col("m") + 1, bank_size).cast("int"))).alias("bank_rank"))
-    first2 = _first_unseen(cand2, by_bank, "bank_rank", [], seen, ["student_id"])
+    first2 = students.join(_seen_overall(seen), "student_id", "left").select(
+        "student_id", _first_unseen(F.col("bank_ranks"), bank_size).alias("bank_rank"))
     tier2 = first2.join(by_bank, "bank_rank", "inner").select("student_id", "question_id", F.lit(2).alias("tier"))
 
     # Tiers 3 and 4 from the weakest listed skill.
