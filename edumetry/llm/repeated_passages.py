@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edumetry.llm.slices import pack, pack_sorted, slice_runs, unpack, unpack_sorted
 from edumetry.llm.storage import saved
-from edumetry.llm.words import HASHES, texts_of, windows
+from edumetry.llm.words import HASHES, parts, texts_of, windows
 
 #: Rows of the count-min sketch, cells that one task merges at once, and the largest width of a row.
 DEPTH, SLICE_CELLS, MOST_CELLS = 2, 1 << 22, 1 << 28
@@ -32,7 +32,7 @@ def _blocks(batches):
         )
 
     ids, texts, size, words = [], [], 0, 0
-    for batch in batches:
+    for batch in parts(batches, 500):
         for id_, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
             ids.append(id_)
             texts.append(text)
@@ -215,8 +215,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     total = blocks.agg(F.sum("words")).first()[0] or 0
     width = min(MOST_CELLS, max(SLICE_CELLS, 1 << math.ceil(math.log2(total / 2 + 1))))
-    parts = blocks.select("texts").mapInArrow(_partition_sketches(length, width), "depth int, slice int, cells binary")
-    merged = parts.repartition(DEPTH * width // SLICE_CELLS, "depth", "slice").mapInArrow(_merge_sketches, "depth int, slice int, cells binary")
+    sketches = blocks.select("texts").mapInArrow(_partition_sketches(length, width), "depth int, slice int, cells binary")
+    merged = sketches.repartition(DEPTH * width // SLICE_CELLS, "depth", "slice").mapInArrow(_merge_sketches, "depth int, slice int, cells binary")
     rows = np.zeros((DEPTH, width // 8), np.uint8)
     for depth, part, cells in merged.toLocalIterator():
         rows[depth, part * SLICE_CELLS // 8 : (part + 1) * SLICE_CELLS // 8] = np.frombuffer(cells, np.uint8)
