@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumetry.operators import answers, assessment, cohorts, ratings, subjects
+from edumetry.operators import answers, assessment, cohorts, forecasts, ratings, subjects
 from edumetry.session import checkpoint_root, run_folder
 from edumetry.sources import scans
 from edumetry.sources.scans import scan_responses as _scan_responses
@@ -190,3 +190,13 @@ def confident_mistakes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def question_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     return answers.question_bias(_responses(spark, source_dir), load(spark, source_dir, "student_meta"))
+
+
+def option_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.option_forecast(_responses(spark, source_dir))
+
+
+def monthly_backtest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The scored answers are kept in the output folder, a new one by default."""
+    out = output_dir or run_folder(spark, "monthly-backtest")
+    return forecasts.monthly_backtest(_responses(spark, source_dir), load(spark, source_dir, "answer_meta"), out)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edumetry.operators import practice
+from edumetry.operators import practice, tracing
 from edumetry.sources.scans import scan_interactions
 from edumetry.sources.tables import load
 
@@ -54,3 +54,7 @@ def student_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_interactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _log(spark, source_dir)
+
+
+def knowledge_tracing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracing.knowledge_tracing(_log(spark, source_dir))
