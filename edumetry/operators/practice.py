@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edumetry.functions.columns import ratio, round3
@@ -74,6 +74,17 @@ def attempt_trend(log: DataFrame) -> DataFrame:
     return numbered.select("student_id", "seq", "attempt_number", "skill_id", "correct")
 
 
+def mastery_measures() -> list[Column]:
+    """Accuracy, recent accuracy, hints, mastery and status from ``accuracy_raw``, ``recent_raw`` and ``hint_raw``."""
+    independence = F.greatest(F.lit(0.0), F.lit(1.0) - F.least(F.col("hint_raw"), F.lit(3.0)) / F.lit(3.0))
+    mastery = F.lit(0.65) * F.col("accuracy_raw") + F.lit(0.25) * F.col("recent_raw") + F.lit(0.10) * independence
+    status = F.when(mastery >= F.lit(0.80), "strong").when(mastery >= F.lit(0.60), "developing").otherwise("weak")
+    return [
+        round3(F.col("accuracy_raw")).alias("accuracy"), round3(F.col("recent_raw")).alias("recent_accuracy"),
+        round3(F.col("hint_raw")).alias("avg_hint_used"), round3(mastery).alias("mastery"), status.alias("status"),
+    ]
+
+
 def skill_mastery(log: DataFrame, min_attempts: int = 1, recent_window: int = 5) -> DataFrame:
     """Mastery score and status for every (student, skill) with at least ``min_attempts`` attempts.
 
@@ -101,24 +112,7 @@ def skill_mastery(log: DataFrame, min_attempts: int = 1, recent_window: int = 5)
         .groupBy(*keys)
         .agg(F.avg(F.col("correct").cast("double")).alias("recent_raw"))
     )
-    scored = totals.join(recent, on=keys, how="inner")
-    independence = F.greatest(F.lit(0.0), F.lit(1.0) - F.least(F.col("hint_raw"), F.lit(3.0)) / F.lit(3.0))
-    mastery = F.lit(0.65) * F.col("accuracy_raw") + F.lit(0.25) * F.col("recent_raw") + F.lit(0.10) * independence
-    scored = scored.withColumn("mastery_raw", mastery)
-    status = (
-        F.when(F.col("mastery_raw") >= F.lit(0.80), "strong")
-        .when(F.col("mastery_raw") >= F.lit(0.60), "developing")
-        .otherwise("weak")
-    )
-    return scored.select(
-        *keys,
-        F.col("attempts").cast("bigint"),
-        round3(F.col("accuracy_raw")).alias("accuracy"),
-        round3(F.col("recent_raw")).alias("recent_accuracy"),
-        round3(F.col("hint_raw")).alias("avg_hint_used"),
-        round3(F.col("mastery_raw")).alias("mastery"),
-        status.alias("status"),
-    )
+    return totals.join(recent, on=keys, how="inner").select(*keys, F.col("attempts").cast("bigint"), *mastery_measures())
 
 
 # Reference SQL (DuckDB) over the raw ``interactions`` view.
@@ -223,17 +217,9 @@ def skill_mastery_trend(log: DataFrame, recent_window: int = 5) -> DataFrame:
         "accuracy_raw": ratio(F.col("c_all"), F.col("attempts")),
         "hint_raw": ratio(F.col("h_all"), F.col("attempts")),
     })
-    independence = F.greatest(F.lit(0.0), F.lit(1.0) - F.least(F.col("hint_raw"), F.lit(3.0)) / F.lit(3.0))
-    mastery = F.lit(0.65) * F.col("accuracy_raw") + F.lit(0.25) * F.col("recent_raw") + F.lit(0.10) * independence
-    scored = scored.withColumn("mastery_raw", mastery)
-    status = (F.when(F.col("mastery_raw") >= F.lit(0.80), "strong")
-              .when(F.col("mastery_raw") >= F.lit(0.60), "developing").otherwise("weak"))
     return scored.select(
         *keys, F.when(F.col("day") != undated, F.date_format("day", "yyyy-MM-dd")).alias("day"),
-        F.col("attempts").cast("bigint"),
-        round3(F.col("accuracy_raw")).alias("accuracy"),
-        round3(F.col("recent_raw")).alias("recent_accuracy"), round3(F.col("hint_raw")).alias("avg_hint_used"),
-        round3(F.col("mastery_raw")).alias("mastery"), status.alias("status"),
+        F.col("attempts").cast("bigint"), *mastery_measures(),
     )
 
 

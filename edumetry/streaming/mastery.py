@@ -1,102 +1,93 @@
-"""Keep every student's per-skill mastery current while attempts stream in, late ones included.
-
-State per (student, skill) is three counters and the five latest attempts
-by (time, seq), null times counting as latest. Merging that state does not
-depend on arrival order, so late rows need no watermark and nothing is
-discarded; the state store is checkpointed, so a restart resumes it. Each
-micro-batch appends the updated rows, tagged with the batch id, to an
-update log; the current mastery of a key is its row from the latest batch.
+"""Keep every student's per-skill mastery current while practice attempts stream in, late ones included.
+
+Each micro-batch is reduced to one partial state for each student and skill: three
+counters and the five latest attempts by (time, seq), missing times counting as latest.
+The partial states are written under the batch's number, so a batch that is replayed
+after a crash replaces what it wrote. Adding them up does not depend on the order of
+arrival, so late rows need no watermark and nothing is discarded.
+
+Every ``SNAPSHOT_EVERY`` batches all states so far are added up and written, so a reader
+meets one such snapshot and a bounded number of later batches.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from edumetry.functions.columns import ratio
+from edumetry.functions.running import NULL_TIME_BLOCK
+from edumetry.operators.practice import mastery_measures
 from edumetry.sources.scans import scan_interactions
 
+KEYS = ["student_id", "skill_id"]
 RECENT = 5
-STATE_SCHEMA = "attempts long, correct long, hints long, recent string"
-OUTPUT_SCHEMA = (
-    "student_id string, skill_id string, attempts bigint, accuracy double, recent_accuracy double, "
-    "avg_hint_used double, mastery double, status string"
+SNAPSHOT_EVERY = 50
+STATE = (
+    "student_id string, skill_id string, attempts long, correct long, hints long, "
+    "recent array<struct<time: long, seq: long, correct: long>>"
 )
-_NO_TIME = 2 ** 62  # sorts null times after every real time (they count as the latest)
-
-
-def _round3(x: float) -> float:
-    return float(round(x * 1000.0)) / 1000.0 if math.isfinite(x) else x
-
-
-def _update(key, batches, state):
-    if state.exists:
-        attempts, correct, hints, recent = state.get
-        recent = [tuple(r) for r in json.loads(recent)]
-    else:
-        attempts, correct, hints, recent = 0, 0, 0, []
-    for pdf in batches:
-        attempts += len(pdf)
-        correct += int(pdf["correct"].sum())
-        hints += int(pdf["hint_used"].sum())
-        t = pdf["ts_micros"].fillna(_NO_TIME).astype("int64")
-        recent += list(zip(t.tolist(), pdf["seq"].astype("int64").tolist(), pdf["correct"].astype("int64").tolist()))
-        recent = sorted(recent, reverse=True)[:RECENT]
-    state.update((attempts, correct, hints, json.dumps(recent)))
-    accuracy = correct / attempts
-    recent_accuracy = sum(r[2] for r in recent) / len(recent)
-    avg_hint = hints / attempts
-    independence = max(0.0, 1.0 - min(avg_hint, 3.0) / 3.0)
-    mastery = 0.65 * accuracy + 0.25 * recent_accuracy + 0.10 * independence
-    status = "strong" if mastery >= 0.80 else ("developing" if mastery >= 0.60 else "weak")
-    yield pd.DataFrame([{
-        "student_id": key[0], "skill_id": key[1], "attempts": attempts, "accuracy": _round3(accuracy),
-        "recent_accuracy": _round3(recent_accuracy), "avg_hint_used": _round3(avg_hint), "mastery": _round3(mastery),
-        "status": status,
-    }])
-
-
-def mastery_updates(attempts: DataFrame) -> DataFrame:
-    """The streaming frame of mastery updates for a stream of (typed or raw) practice attempts."""
-    typed = scan_interactions(attempts)
-    slim = typed.select(
-        "student_id", "skill_id", F.col("correct").cast("long"), F.col("hint_used").cast("long"),
-        F.col("seq").cast("long"), F.unix_micros("timestamp").alias("ts_micros"),
-    )
-    return slim.groupBy("student_id", "skill_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+
+def partial_states(attempts: DataFrame) -> DataFrame:
+    """One mergeable state for each student and skill in ``attempts``."""
+    rows = scan_interactions(attempts).select(
+        *KEYS, F.col("correct").cast("long"), F.col("hint_used").cast("long").alias("hints"),
+        F.struct(F.coalesce(F.unix_micros("timestamp"), F.lit(NULL_TIME_BLOCK)).alias("time"), "seq", F.col("correct").cast("long").alias("correct")).alias("last"),
     )
+    totals = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("attempts"), F.sum("correct").alias("correct"), F.sum("hints").alias("hints"))
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.desc("last")))
+    latest = rows.select(*KEYS, "last", place.alias("place")).filter(F.col("place") <= RECENT)
+    return totals.join(latest.groupBy(*KEYS).agg(F.collect_list("last").alias("recent")), KEYS)
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """The states of each student and skill added up."""
+    latest = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, RECENT)
+    return states.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in ("attempts", "correct", "hints")], latest.alias("recent"))
+
+
+def _states_through(spark: SparkSession, output_dir: str, batch_id: int, snapshot: int) -> DataFrame:
+    """The snapshot taken after batch ``snapshot`` (-1: none) and the states of later batches, up to ``batch_id``."""
+    later = spark.read.schema(f"{STATE}, batch_id long").parquet(f"{output_dir}/states")
+    states = later.filter(F.col("batch_id").between(snapshot + 1, batch_id)).drop("batch_id")
+    return states if snapshot < 0 else states.unionByName(spark.read.schema(STATE).parquet(f"{output_dir}/snapshots/through={snapshot}"))
+
+
+def write_states(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Write the partial states of one micro-batch, and a snapshot if it is due."""
+    partial_states(batch).write.mode("overwrite").parquet(f"{output_dir}/states/batch_id={batch_id}")
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        states = merged_states(_states_through(batch.sparkSession, output_dir, batch_id, batch_id - SNAPSHOT_EVERY))
+        states.write.mode("overwrite").parquet(f"{output_dir}/snapshots/through={batch_id}")
 
 
 def start_mastery(spark: SparkSession, interactions_glob: str, output_dir: str, schema=None,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the mastery stream; updates go to ``output_dir/updates`` partitioned by batch id."""
+    """Start the mastery stream; it resumes from the checkpoint in ``output_dir``."""
     reader = spark.readStream.schema(schema or spark.read.parquet(interactions_glob).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = mastery_updates(reader.parquet(interactions_glob))
-    path = f"{output_dir}/updates"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own partition keeps a replayed batch from writing twice.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", f"{output_dir}/_checkpoint")
+    writer = reader.parquet(interactions_glob).writeStream.foreachBatch(
+        lambda batch, batch_id: write_states(batch, batch_id, output_dir)
+    ).option("checkpointLocation", f"{output_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_mastery(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest row per (student, skill) across all written update batches."""
-    updates = spark.read.parquet(f"{output_dir}/updates")
-    latest = updates.groupBy("student_id", "skill_id").agg(F.max_by(F.struct(*[c for c in updates.columns if c != "batch_id"]), "batch_id").alias("r"))
-    return latest.select("r.*").select(
-        "student_id", "skill_id", "attempts", "accuracy", "recent_accuracy", "avg_hint_used", "mastery", "status")
+    """Mastery of every student and skill after the latest written batch.
+
+    A snapshot counts once a later batch exists, as only then it is surely complete.
+    """
+    last = spark.read.schema(f"{STATE}, batch_id long").parquet(f"{output_dir}/states").agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    states = merged_states(_states_through(spark, output_dir, last, last // SNAPSHOT_EVERY * SNAPSHOT_EVERY - 1))
+    recent = F.aggregate("recent", F.lit(0).cast("long"), lambda total, attempt: total + attempt["correct"])
+    raw = states.select(
+        *KEYS, "attempts", ratio(F.col("correct"), F.col("attempts")).alias("accuracy_raw"),
+        ratio(recent, F.size("recent")).alias("recent_raw"), ratio(F.col("hints"), F.col("attempts")).alias("hint_raw"))
+    return raw.select(*KEYS, "attempts", *mastery_measures())
 
 
 def run_mastery(spark: SparkSession, interactions_glob: str, output_dir: str, **kw) -> DataFrame:

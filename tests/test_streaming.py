@@ -24,7 +24,9 @@ def _land(df, folder, name, parts, start=0, stop=None, key="seq"):
                 os.rename(f"{folder}/_tmp{i}/{f}", f"{folder}/{name}-{i:03d}.parquet")
 
 
-def test_mastery_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, 3, 50])
+def test_mastery_stream_equals_batch_across_restart(spark, sf_dir, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr(mastery, "SNAPSHOT_EVERY", snapshot_every)
     raw = load(spark, sf_dir, "interactions")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(raw, landing, "interactions", 6, 0, 3)
@@ -32,9 +34,12 @@ def test_mastery_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
     mastery.run_mastery(spark, glob, out, schema=raw.schema, max_files_per_trigger=1)
     _land(raw, landing, "interactions", 6, 3, 6)
     streamed = mastery.run_mastery(spark, glob, out, schema=raw.schema, max_files_per_trigger=1)
-    batch = practice.skill_mastery(scan_interactions(raw))
+    batch = practice.skill_mastery(scan_interactions(raw)).toPandas()
     keys = ["student_id", "skill_id"]
-    assert_frames_match(streamed.toPandas(), batch.select(*streamed.columns).toPandas(), keys=keys)
+    assert_frames_match(streamed.toPandas(), batch, keys=keys)
+    # The last batch is written once more, as after a crash.
+    mastery.write_states(spark.read.schema(raw.schema).parquet(f"{landing}/interactions-005.parquet"), 5, out)
+    assert_frames_match(mastery.current_mastery(spark, out).toPandas(), batch, keys=keys)
 
 
 def test_grading_stream_equals_batch_across_restart(spark, sf_dir, tmp_path):
