@@ -24,6 +24,8 @@ LABELLERS = (
     ("words equal to the one before", 10, (0, 0.04), (0, 0.12)),
     ("sentence ends a word", 20, (0.01, 0.25), (0.002, 0.4)),
 )
+#: What closes a sentence: full stops, exclamation and question marks, also of Indic, Arabic, East Asian and other scripts.
+SENTENCE_ENDS = tuple(mark.encode() for mark in (".", "!", "?", "\u0964", "\u0965", "\u061f", "\u06d4", "\u3002", "\uff01", "\uff1f", "\u0589", "\u1362", "\u104b", "\u2026"))
 #: The most that a labeller objects to good texts.
 FALSE_ALARMS = 0.002
 #: Buckets of the scorer's features.
@@ -52,12 +54,12 @@ def measures(text: bytes) -> tuple[int, list[float]]:
     words = text.split()
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     capitals, letters = counts[65:91].sum(), counts[65:91].sum() + counts[97:123].sum()
-    ends = sum(word.endswith((b".", b"!", b"?")) for word in words)
-    n = max(1, len(words))
+    ends = sum(word.endswith(SENTENCE_ENDS) for word in words)
+    characters, n = len(text) - counts[128:192].sum(), max(1, len(words))  # bytes 128 to 191 continue a character
     return len(words), [
-        counts[list(SYMBOLS)].sum() / max(1, len(text)),
+        counts[list(SYMBOLS)].sum() / max(1, characters),
         capitals / max(1, letters),
-        (len(text) - len(words)) / n,
+        (characters - len(words)) / n,
         distinct_share(words),
         sum(map(operator.eq, words, words[1:])) / n,
         ends / n,
@@ -107,7 +109,8 @@ class _Features(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 300_000:
             self.clear()
-        shape = re.sub(rb"[a-z]+", b"a", word.translate(self.shape))
+        plain = next((word[: -len(end)] + b"." for end in SENTENCE_ENDS[3:] if word.endswith(end)), word)
+        shape = re.sub(rb"[a-z]+", b"a", plain.translate(self.shape))
         shape = re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]+", b"9", re.sub(rb"[A-Z]+", b"A", shape)))
         value = self[word] = xxhash.xxh32_intdigest(word.lower()) % BUCKETS << 32 | xxhash.xxh32_intdigest(shape, 1) % BUCKETS
         return value

@@ -20,7 +20,7 @@ from edumetry.llm.language_model import _add_up, score_texts
 from edumetry.llm.near_duplicates import near_duplicates, shingles
 from edumetry.llm.nearest import top_inner_products
 from edumetry.llm.packing import best_fit, dominant_sets, pack_pieces
-from edumetry.llm.quality import BAD, GOOD, distinct_share, score_quality, votes
+from edumetry.llm.quality import BAD, FEATURES, GOOD, distinct_share, score_quality, votes
 from edumetry.llm.repeated_passages import remove_repeated_passages
 from edumetry.llm.slices import pack, pack_sorted, slice_runs, unpack
 from edumetry.llm.storage import saved
@@ -215,6 +215,17 @@ def test_languages_and_quality(spark):
     assert all(kept[k] == (k < 999) for k in kept)
 
 
+def test_other_scripts_are_judged_by_characters():
+    """Made-up sentences in four scripts get no objection, and a closing danda ends a sentence like a full stop."""
+    hindi = "सुबह की धूप में गाँव का बाजार धीरे धीरे जाग रहा था। किसान अपनी सब्जियाँ लेकर आए और बच्चों ने पेड़ के नीचे खेलना शुरू किया।"
+    russian = "Утром над рекой поднялся густой туман, и рыбаки долго не могли найти свои лодки. Потом выглянуло солнце, и дети побежали на берег."
+    greek = "Το πρωί ο ήλιος φώτισε τα σπίτια του χωριού και οι ψαράδες γύρισαν στο λιμάνι. Τα παιδιά έτρεξαν στην παραλία."
+    arabic = "في الصباح أشرقت الشمس على القرية وخرج الفلاحون إلى الحقول. لعب الأطفال قرب النهر وجلس الشيخ تحت الشجرة. هل يعود المسافر قبل المساء؟"
+    for text in (hindi, russian, greek, arabic):
+        assert BAD not in votes(text.encode())
+    assert FEATURES["था।".encode()] & 0xFFFFFFFF == FEATURES["была.".encode()] & 0xFFFFFFFF
+
+
 def test_repetition_is_judged_over_the_whole_text():
     """Made-up words: prose before repeated lines, and repeated lines before prose."""
     random.seed(2)
