@@ -47,6 +47,23 @@ def test_linked_mistakes_by_hand(spark):
     assert [tuple(r) for r in answers.misconception_links(log, min_students=2).collect()] == [(10, 2, 20, 3, 2, 3, 3, 2, 1.0)]
 
 
+def test_links_between_blocks_without_a_shuffle(spark):
+    # Made-up answers: 40 students, 12 questions in several blocks, some of them answered twice.
+    rows = [(s, q, int((s + q) % 3 == 0), (s * q) % 4 + 1) for s in range(40) for q in range(12) if (s * 7 + q) % 5] + [(s, 3, 0, -1) for s in range(9)]
+    links = answers.misconception_links(spark.createDataFrame(rows, "user_id long, question_id long, is_correct int, answer_value int"), 3, block_rows=90)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    answered, held = {}, {}
+    for student, question, right, option in rows:
+        answered.setdefault(question, set()).add(student)
+        if not right:
+            held.setdefault((question, option), set()).add(student)
+    expected = {
+        (*a, *b): (len(held[a] & held[b]), len(answered[a[0]] & answered[b[0]]), len(held[a] & answered[b[0]]), len(held[b] & answered[a[0]]))
+        for a in held for b in held if a[0] < b[0] and len(held[a] & held[b]) >= 3}
+    found = links.collect()
+    assert len(found) == len(expected) > 50 and {tuple(r)[:4]: tuple(r)[4:8] for r in found} == expected
+
+
 def test_weeks_without_practice_keep_their_students(spark):
     rows = [("a", "k", 1, 0, "2026-03-02T10:00:00Z", 1), ("b", "k", 0, 3, "2026-03-17T10:00:00Z", 2), ("c", "other", 1, 0, None, 3)]
     log = spark.createDataFrame(rows, "student_id string, skill_id string, correct int, hint_used int, timestamp string, seq long")
