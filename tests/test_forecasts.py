@@ -72,6 +72,18 @@ def test_later_months_change_nothing(spark, tmp_path):
         assert r.new_student_share == pytest.approx((~month.user_id.isin(first)).mean())
 
 
+def test_more_months_need_no_more_passes(spark, tmp_path):
+    jobs = []
+    for months in (3, 10):
+        answers, dates = made_up_answers(months)
+        spark.sparkContext.setJobGroup(f"{tmp_path}-{months}", "backtest")
+        report = monthly_backtest(spark.createDataFrame(answers, ANSWERS), spark.createDataFrame(dates, DATES), f"{tmp_path}/{months}")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}-{months}")))
+        assert report.count() == months - 1
+    spark.sparkContext.setJobGroup("tests", "")
+    assert 0 < jobs[0] and jobs[1] < jobs[0] + 20, jobs
+
+
 def test_one_month_or_none(spark, tmp_path):
     answers, dates = made_up_answers(months=1)
     log, meta = spark.createDataFrame(answers, ANSWERS), spark.createDataFrame(dates, DATES)
